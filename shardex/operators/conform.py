@@ -225,9 +225,9 @@ def conform_inferred(df: DataFrame, typed: bool = True, tz: str = "UTC") -> tupl
         if isinstance(f.dataType, T.ArrayType):
             et = f.dataType.elementType
             if typed:
-                conv = F.transform(c, lambda x, et=et: _convert_item(x, et, True, tz))
+                conv = F.transform(c, lambda x: _convert_item(x, et, True, tz))
             else:
-                conv = F.transform(c, lambda x, et=et: _convert_item(x, et, False, tz).cast("string"))
+                conv = F.transform(c, lambda x: _convert_item(x, et, False, tz).cast("string"))
             cols.append(compact_array(conv).alias(f.name))
         else:
             cols.append(_convert_item(c, f.dataType, typed, tz).alias(f.name))
@@ -419,9 +419,9 @@ def conform_declared(df: DataFrame, specs: list[FieldSpec], tz: str = "UTC") ->
         if s.multi_valued:
             if isinstance(src, T.ArrayType):
                 et = src.elementType
-                conv = F.transform(c, lambda x, et=et, item=item: _coerce_scalar(x, et, item, tz)[0])
+                conv = F.transform(c, lambda x: _coerce_scalar(x, et, item, tz)[0])
                 bad_items = F.exists(
-                    c, lambda x, et=et, item=item: F.coalesce(_coerce_scalar(x, et, item, tz)[1], F.lit(False))
+                    c, lambda x: F.coalesce(_coerce_scalar(x, et, item, tz)[1], F.lit(False))
                 ) if item in ("pint", "plong") else None
                 v = compact_array(conv)
             else:
@@ -581,8 +581,8 @@ def field_values(docs: DataFrame, key: str = KEY, skip: tuple[str, ...] = (VERSI
                 F.coalesce(
                     F.transform(
                         F.array_compact(c),
-                        lambda x, i, name=f.name, et=et: F.struct(
-                            F.lit(name).alias("field"), i.alias("value_idx"), value_text(x, et, tz).alias("value")
+                        lambda x, i: F.struct(
+                            F.lit(f.name).alias("field"), i.alias("value_idx"), value_text(x, et, tz).alias("value")
                         ),
                     ),
                     F.array(),
@@ -609,7 +609,7 @@ def split_stored_indexed(docs: DataFrame, specs: list[FieldSpec], key: str, tz:
             continue
         dt = docs.schema[s.name].dataType
         c = quoted(s.name)
-        text = F.array_join(F.transform(c, lambda x, dt=dt: value_text(x, dt.elementType, tz)), ",") if isinstance(dt, T.ArrayType) else value_text(c, dt, tz)
+        text = F.array_join(F.transform(c, lambda x: value_text(x, dt.elementType, tz)), ",") if isinstance(dt, T.ArrayType) else value_text(c, dt, tz)
         for role, flag in (("stored", s.stored), ("indexed", s.indexed)):
             if flag:
                 parts.append(F.when(c.isNotNull(), F.array(F.struct(F.lit(s.name).alias("field"), F.lit(role).alias("role"), text.alias("value")))).otherwise(F.array()))
