@@ -603,3 +603,147 @@ def upsert_index_batch(spark: SparkSession, folder: str, cutoff: int = 20) -> Da
 def verify_index(spark: SparkSession, folder: str) -> DataFrame:
     path, _ = _declared_build(spark, folder, "verified-index")
     return IS.verify_index(spark, path, "doc_id", 100)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL that states the result of some of the jobs above exactly, over the same tables
+# registered as views under their names.  The tests compare each job with its SQL.
+
+# Word tokens for DuckDB (the Spark jobs' pattern, its quote doubled for a SQL string literal).
+_P = r"[\p{L}\p{M}\p{N}_]+(?:[.''’][\p{L}\p{M}\p{N}_]+)*"
+_CORPUS = """corpus AS (
+  SELECT * FROM annotations WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC) = 1)"""
+
+SHARD_DOCUMENTS_SQL = """
+SELECT doc_id, CAST((('0x' || substr(md5(doc_id), 1, 8))::BIGINT) % 100 AS INTEGER) AS shard
+FROM stat_records WHERE doc_id IS NOT NULL
+"""
+
+STAMP_VERSION_SQL = "SELECT gene_id, CAST(7 AS BIGINT) AS _version_ FROM gene_profiles"
+
+PROJECT_DECLARED_SQL = "SELECT doc_id, raw_data, CAST(NULL AS BIGINT) AS _version_ FROM stat_records"
+
+COERCE_NUMERIC_SQL = r"""
+SELECT doc_id, data_point AS raw,
+  CASE WHEN regexp_full_match(trim(data_point, ' '), '[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN')
+       THEN TRY_CAST(trim(data_point, ' ') AS DOUBLE) END AS value
+FROM stat_records
+"""
+
+LIMIT_ROWS_SQL = """
+SELECT doc_id, raw_data, batch_seq, loaded_at FROM stat_records
+ORDER BY loaded_at NULLS FIRST, doc_id NULLS FIRST, raw_data NULLS FIRST LIMIT 50
+"""
+
+TOKENIZE_STANDARD_SQL = f"""
+SELECT id, 0 AS value_idx, CAST(pos AS INTEGER) AS pos, term FROM (
+  SELECT id, unnest(a) AS term, unnest(range(len(a))) AS pos
+  FROM (SELECT id, regexp_extract_all(body_txt_en, '{_P}') AS a FROM annotations WHERE body_txt_en IS NOT NULL))
+"""
+
+_MAIN_TOKENS = f"""{_CORPUS},
+toks AS (
+  SELECT id, field, lower(t) AS term, CAST(pos AS INTEGER) AS pos FROM (
+    SELECT id, field, unnest(a) AS t, unnest(range(len(a))) AS pos FROM (
+      SELECT id, 'body_txt_en' AS field, regexp_extract_all(body_txt_en, '{_P}') AS a FROM corpus WHERE body_txt_en IS NOT NULL
+      UNION ALL
+      SELECT id, 'title_t' AS field, regexp_extract_all(title_t, '{_P}') AS a FROM corpus WHERE title_t IS NOT NULL)))"""
+
+BUILD_POSTINGS_SQL = f"""
+WITH {_MAIN_TOKENS}
+SELECT field, term, id, CAST(count(*) AS BIGINT) AS tf, list_sort(list(pos)) AS positions
+FROM toks GROUP BY field, term, id
+"""
+
+TERM_STATS_SQL = f"""
+WITH {_MAIN_TOKENS},
+post AS (SELECT field, term, id, count(*) AS tf FROM toks GROUP BY field, term, id)
+SELECT field, term, CAST(count(*) AS BIGINT) AS df, CAST(sum(tf) AS BIGINT) AS ttf FROM post GROUP BY field, term
+"""
+
+FIELD_STATS_SQL = f"""
+WITH {_MAIN_TOKENS},
+lengths AS (SELECT field, id, CAST(count(DISTINCT pos) AS BIGINT) AS dl FROM toks GROUP BY field, id),
+totals AS (SELECT field, CAST(count(*) AS BIGINT) AS n_docs, avg(dl) AS avgdl FROM lengths GROUP BY field)
+SELECT l.field, l.id, l.dl, t.n_docs, t.avgdl FROM lengths l JOIN totals t USING (field)
+"""
+
+_TEXT_COLUMNS = (
+    "gene_acc_s, title_t, body_txt_en, body_txt_de, body_txt_fr, body_txt_es, body_txt_th, body_txt_cjk, "
+    "note_txt_en_split, term_txt_rev, flag_b, seen_dt, site_p, grid_point, price_c, path_descendent_path, "
+    "contact, label_s_lower, code_s_ns, ignored_note, attr_size_i"
+)
+
+RANK_BM25_SQL = f"""
+WITH {_CORPUS},
+req AS (SELECT query_id, field, text, k FROM search_requests WHERE kind = 'bm25'),
+vals AS (UNPIVOT (SELECT id, {_TEXT_COLUMNS} FROM corpus) ON {_TEXT_COLUMNS} INTO NAME field VALUE v),
+toks AS (
+  SELECT id, field, lower(t) AS term, pos FROM (
+    SELECT id, field, unnest(a) AS t, unnest(range(len(a))) AS pos
+    FROM (SELECT id, field, regexp_extract_all(v, '{_P}') AS a FROM vals WHERE v IS NOT NULL))),
+lengths AS (SELECT field, id, count(DISTINCT pos) AS dl FROM toks GROUP BY field, id),
+totals AS (SELECT field, count(*) AS n_docs, avg(dl) AS avgdl FROM lengths GROUP BY field),
+tfs AS (SELECT field, term, id, count(*) AS tf FROM toks GROUP BY field, term, id),
+dfs AS (SELECT field, term, count(*) AS df FROM tfs GROUP BY field, term),
+qt AS (SELECT query_id, field, lower(unnest(regexp_extract_all(text, '{_P}'))) AS term FROM req WHERE text IS NOT NULL),
+qtf AS (SELECT query_id, field, term, count(*) AS qtf FROM qt GROUP BY query_id, field, term),
+scores AS (
+  SELECT q.query_id, t.id,
+    round(sum(q.qtf * ln(1 + (o.n_docs - d.df + 0.5) / (d.df + 0.5)) * t.tf * 2.2
+              / (t.tf + 1.2 * (0.25 + 0.75 * l.dl / o.avgdl))), 6) AS score
+  FROM qtf q JOIN tfs t USING (field, term) JOIN dfs d USING (field, term)
+  JOIN totals o USING (field) JOIN lengths l ON l.field = t.field AND l.id = t.id
+  GROUP BY q.query_id, t.id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS rank FROM scores)
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.id, r.score
+FROM ranked r JOIN req USING (query_id) WHERE r.rank <= coalesce(req.k, 10)
+"""
+
+STEM_PLURAL_SQL = f"""
+WITH terms AS (
+  SELECT DISTINCT lower(unnest(regexp_extract_all(body_txt_en, '{_P}'))) AS term FROM annotations WHERE body_txt_en IS NOT NULL)
+SELECT term, CASE
+  WHEN length(term) < 3 OR NOT suffix(term, 's') OR suffix(term, 'us') OR suffix(term, 'ss') THEN term
+  WHEN length(term) > 3 AND suffix(term, 'ies') AND substring(term, length(term) - 3, 1) NOT IN ('a', 'e')
+    THEN substring(term, 1, length(term) - 3) || 'y'
+  WHEN suffix(term, 'ies') OR suffix(term, 'aes') OR suffix(term, 'oes') OR suffix(term, 'ees') THEN term
+  ELSE substring(term, 1, length(term) - 1) END AS stem
+FROM terms
+"""
+
+GET_BY_KEY_SQL = f"""
+WITH {_CORPUS}
+SELECT r.query_id, c.id, c.title_t, c.gene_acc_s, c.body_txt_en
+FROM search_requests r JOIN corpus c ON c.id = r.text WHERE r.kind = 'key'
+"""
+
+SORT_RANDOM_SQL = f"""
+WITH {_CORPUS}
+SELECT CAST(row_number() OVER (ORDER BY md5('42:' || id), id) AS INTEGER) AS rank, id
+FROM corpus ORDER BY md5('42:' || id), id LIMIT 100
+"""
+
+MATCH_ALL_SQL = f"""
+WITH {_CORPUS}
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, id, title_t, gene_acc_s, 1.0::DOUBLE AS score
+FROM corpus ORDER BY id LIMIT 10
+"""
+
+FACET_COUNTS_SQL = f"""
+WITH {_CORPUS},
+pairs AS (
+  SELECT DISTINCT id, 'tags_ss' AS field, unnest(tags_ss) AS value FROM corpus
+  UNION ALL
+  SELECT id, 'gene_acc_s' AS field, gene_acc_s AS value FROM corpus),
+counts AS (SELECT field, value, CAST(count(DISTINCT id) AS BIGINT) AS n FROM pairs WHERE value IS NOT NULL GROUP BY field, value)
+SELECT field, value, n, CAST(row_number() OVER (PARTITION BY field ORDER BY n DESC, value) AS INTEGER) AS rank FROM counts
+"""
+
+COERCE_BOOLEAN_BINARY_SQL = """
+SELECT id, CASE WHEN flag_b IS NULL THEN NULL ELSE substring(flag_b, 1, 1) IN ('1', 't', 'T') END AS flag,
+  to_base64(blob) AS blob_b64
+FROM annotations
+"""

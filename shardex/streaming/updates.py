@@ -42,7 +42,7 @@ def upsert_documents(
         fresh = dedup_by_key(batch, key, order_by).select(
             *columns, F.col(order_by).cast("bigint").alias(VERSION), shard_of(key, shards).alias("shard")
         )
-        if path_exists(spark, f"{docs_path}/_SUCCESS"):
+        if path_exists(spark, docs_path):
             current = spark.read.parquet(docs_path)
             touched = fresh.select("shard").distinct()
             current = current.join(touched, "shard", "left_semi").select(*columns, VERSION, "shard")
