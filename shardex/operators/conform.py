@@ -431,10 +431,11 @@ def conform_declared(df: DataFrame, specs: list[FieldSpec], tz: str = "UTC") ->
                 flags.append(F.when(bad_items, F.lit(f"not_integer:{s.name}")))
         else:
             if isinstance(src, T.ArrayType):
-                items = F.array_compact(c)
+                et = src.elementType
+                items = F.array_compact(F.transform(c, lambda x: _coerce_scalar(x, et, item, tz)[0]))
                 flags.append(F.when(F.size(items) > 1, F.lit(f"multiple_values:{s.name}")))
-                first = F.try_element_at(items, F.lit(1))
-                v, bad = _coerce_scalar(first, src.elementType, item, tz)
+                v = F.try_element_at(items, F.lit(1))
+                bad = F.exists(c, lambda x: F.coalesce(_coerce_scalar(x, et, item, tz)[1], F.lit(False))) if item in ("pint", "plong") else None
             else:
                 v, bad = _coerce_scalar(c, src, item, tz)
             if bad is not None:
