@@ -13,10 +13,18 @@ from shardex.session import ensure_checkpoint_dir
 BROADCAST_MAX_ROWS = 200_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Count at most ``max_rows + 1`` rows of ``df`` to tell whether it may be broadcast."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting (at most ``max_rows + 1``) rows of the side."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Hint a broadcast only after counting (at most ``max_rows + 1``) rows of the side.
+
+    Use it on sides computed from small inputs (requests, word lists, rules); a side derived
+    from the corpus should be bounded by counting the small input it came from instead.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -62,23 +62,42 @@ def field_stats(lengths: DataFrame, key: str = KEY) -> DataFrame:
 
 @dataclass
 class SearchIndex:
-    """The tables a search reads: postings, terms, lengths and per-field totals."""
+    """The tables a search reads: postings, terms, lengths and per-field totals.
+
+    An index read from disk serves any request.  An index built on the fly from a corpus also
+    keeps its ``tokens``, so a search can aggregate postings and document frequencies for its
+    own query terms only (``postings_for`` / ``terms_for``) instead of for the whole vocabulary.
+    """
 
     postings: DataFrame
     terms: DataFrame
     lengths: DataFrame
     totals: DataFrame
+    tokens: DataFrame | None = None
 
     @classmethod
     def from_tokens(cls, tokens: DataFrame) -> "SearchIndex":
         postings = build_postings(tokens)
         lengths = field_lengths(tokens)
-        return cls(postings, term_stats(postings), lengths, field_totals(lengths))
+        return cls(postings, term_stats(postings), lengths, field_totals(lengths), tokens)
 
     @classmethod
     def from_corpus(cls, corpus: DataFrame, fields: list[str]) -> "SearchIndex":
-        """Index the given text columns of a corpus with standard, lower-cased tokens."""
-        return cls.from_tokens(standard_tokens(text_values(corpus, fields)))
+        """Index text columns of a corpus with standard, lower-cased tokens.
+
+        Field lengths come from each value's token count, with no explode: standard tokens
+        take consecutive positions, so the distinct positions of a field are the longest value's
+        token count.
+        """
+        values = text_values(corpus, fields)
+        tokens = standard_tokens(values)
+        postings = build_postings(tokens)
+        lengths = (
+            values.groupBy("field", KEY)
+            .agg(F.max(F.size(std_array("value"))).cast("bigint").alias("dl"))
+            .filter(F.col("dl") > 0)
+        )
+        return cls(postings, term_stats(postings), lengths, field_totals(lengths), tokens)
 
     @classmethod
     def read(cls, spark, path: str) -> "SearchIndex":
@@ -87,6 +106,20 @@ class SearchIndex:
         lengths = spark.read.parquet(f"{path}/lengths")
         return cls(postings, terms, lengths, field_totals(lengths))
 
+    def postings_for(self, wanted: DataFrame) -> DataFrame:
+        """Postings of the (field, term) pairs in ``wanted``, a small, broadcastable frame."""
+        pairs = F.broadcast(wanted.select("field", "term").distinct())
+        if self.tokens is not None:
+            return build_postings(self.tokens.join(pairs, ["field", "term"], "left_semi"))
+        return self.postings.join(pairs, ["field", "term"], "left_semi")
+
+    def terms_for(self, wanted: DataFrame) -> DataFrame:
+        """Dictionary rows (df, ttf) of the (field, term) pairs in ``wanted``."""
+        if self.tokens is not None:
+            return term_stats(self.postings_for(wanted))
+        pairs = F.broadcast(wanted.select("field", "term").distinct())
+        return self.terms.join(pairs, ["field", "term"], "left_semi")
+
 
 def postings_with_lengths(index: SearchIndex) -> DataFrame:
     """Postings joined with their document's field length (both keyed by field and id)."""

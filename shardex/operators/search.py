@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardex.functions.ranking import broadcast_if_small, global_rank, top_k, top_k_by_column
+from shardex.functions.ranking import broadcast_if_small, global_rank, is_small, top_k
 from shardex.functions.scalars import lower_simple
 from shardex.operators.analysis import path_prefixes, std_array, ws_array
 from shardex.operators.index_build import KEY, SearchIndex
@@ -39,10 +39,15 @@ def bm25_term_score(tf: Column, df: Column, n_docs: Column, dl: Column, avgdl: C
 def _scored_postings(index: SearchIndex, qterms: DataFrame) -> DataFrame:
     """Per (query, field, term, document) the BM25 term score times the term's query count."""
     counted = qterms.groupBy("query_id", "field", "term").agg(F.count(F.lit(1)).alias("qtf"))
-    stats = counted.join(index.terms.select("field", "term", "df"), ["field", "term"]).join(
+    if not is_small(counted):
+        raise ValueError("too many query terms for one search job; split the request table")
+    postings = index.postings_for(counted)
+    stats = counted.join(index.terms_for(counted).select("field", "term", "df"), ["field", "term"]).join(
         F.broadcast(index.totals), "field"
     )
-    matched = index.postings.select("field", "term", KEY, "tf").join(broadcast_if_small(stats), ["field", "term"])
+    # Each query term meets at most one dictionary row, so the count of query terms (from the
+    # request table alone) bounds the statistics side.
+    matched = postings.select("field", "term", KEY, "tf").join(F.broadcast(stats), ["field", "term"])
     with_len = matched.join(index.lengths, ["field", KEY])
     return with_len.withColumn(
         "score", F.col("qtf") * bm25_term_score(F.col("tf"), F.col("df"), F.col("n_docs"), F.col("dl"), F.col("avgdl"))
@@ -51,11 +56,19 @@ def _scored_postings(index: SearchIndex, qterms: DataFrame) -> DataFrame:
 
 def _ranked(scores: DataFrame, requests: DataFrame, default_k: int) -> DataFrame:
     rounded = scores.withColumn("score", F.round("score", 6))
-    with_k = rounded.join(requests.select("query_id", "k"), "query_id")
-    ranked = top_k_by_column(with_k, ["query_id"], [F.desc("score"), F.asc(KEY)], "k", default_k)
+    k_max = max_k(requests, default_k)
+    with_k = rounded.join(F.broadcast(requests.select("query_id", "k")) if is_small(requests) else requests.select("query_id", "k"), "query_id")
+    ranked = top_k(with_k, ["query_id"], [F.desc("score"), F.asc(KEY)], k_max)
+    ranked = ranked.filter(F.col("rank") <= F.coalesce(F.col("k"), F.lit(default_k)))
     return ranked.select("query_id", F.col("rank").cast("int"), KEY, "score")
 
 
+def max_k(requests: DataFrame, default_k: int) -> int:
+    """The largest page size the requests ask for (read from the request table only)."""
+    row = requests.agg(F.max(F.coalesce(F.col("k"), F.lit(default_k))).alias("k")).first()
+    return max(int(row["k"]), 0) if row and row["k"] is not None else default_k
+
+
 def rank_bm25(index: SearchIndex, requests: DataFrame, default_k: int = DEFAULT_K, allowed: DataFrame | None = None) -> DataFrame:
     """Top-k documents per request by BM25 in the request's field.
 
@@ -108,7 +121,8 @@ def match_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
             F.transform("must_not", lambda w: F.struct(F.lit("must_not").alias("clause"), w.alias("term"))),
         )).alias("c"),
     ).select("query_id", "field", "c.clause", "c.term")
-    hits = index.postings.select("field", "term", KEY).join(broadcast_if_small(clauses), ["field", "term"])
+    clauses = broadcast_if_small(clauses)
+    hits = index.postings_for(clauses).select("field", "term", KEY).join(clauses, ["field", "term"])
     per_doc = hits.groupBy("query_id", KEY).agg(
         F.count_distinct(F.when(F.col("clause") == "must", F.col("term"))).alias("n_must"),
         F.count_distinct(F.when(F.col("clause") == "should", F.col("term"))).alias("n_should"),
@@ -130,7 +144,8 @@ def match_phrase(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Documents with every query word at the query's relative positions; ``n_matches`` start points."""
     qt = query_terms(requests)
     n_q = qt.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_q"))
-    hits = index.postings.select("field", "term", KEY, "positions").join(broadcast_if_small(qt), ["field", "term"])
+    qt = broadcast_if_small(qt)
+    hits = index.postings_for(qt).select("field", "term", KEY, "positions").join(qt, ["field", "term"])
     starts = hits.select("query_id", KEY, "qpos", F.explode("positions").alias("pos")).withColumn(
         "start", F.col("pos") - F.col("qpos")
     )
@@ -218,7 +233,8 @@ def suggest_prefix(corpus: DataFrame, requests: DataFrame, field: str, default_k
     grams = grams.select(KEY, F.substring("word", F.lit(1), F.col("L")).alias("prefix")).join(wanted, "prefix", "left_semi")
     counts = grams.groupBy("prefix", KEY).agg(F.count(F.lit(1)).alias("n_words"))
     j = counts.join(broadcast_if_small(req), "prefix")
-    ranked = top_k_by_column(j, ["query_id"], [F.desc("n_words"), F.asc(KEY)], "k", default_k)
+    ranked = top_k(j, ["query_id"], [F.desc("n_words"), F.asc(KEY)], max_k(req, default_k))
+    ranked = ranked.filter(F.col("rank") <= F.coalesce(F.col("k"), F.lit(default_k)))
     return ranked.select("query_id", F.col("rank").cast("int"), KEY, "n_words")
 
 
