@@ -35,8 +35,7 @@ URL_OR_EMAIL_PATTERN = r"https?://\S+|[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p
 URL_TRAILING_PUNCTUATION = r"[.,);]+$"
 
 # Word parts: letter runs split where a lower-case letter meets an upper-case one, or digit runs.
-LETTER_PART_PATTERN = r"[[\p{L}\p{M}]&&[^\p{Ll}]]*[\p{Ll}\p{M}]+|[[\p{L}\p{M}]&&[^\p{Ll}]]+"
-SEGMENT_PATTERN = r"\p{N}+|[^\p{N}]+"
+WORD_PART_PATTERN = r"[[\p{L}\p{M}]&&[^\p{Ll}]]*[\p{Ll}\p{M}]+|[[\p{L}\p{M}]&&[^\p{Ll}]]+|\p{N}+"
 POSSESSIVE_PATTERN = r"['’][sS]$"
 
 # Full-width ASCII (U+FF01..U+FF5E) folds to ASCII by a fixed offset.
@@ -295,28 +294,30 @@ def expand_synonyms(tokens: DataFrame, rules: DataFrame, keys: list[str] = KEYS,
 
 
 def word_part_entries(c, catenate: bool = True) -> Column:
-    """Per value, an array of ``struct(term, adv)``: parts advance the position, joined forms don't."""
+    """Per value, an array of ``struct(term, adv)``: parts advance the position, joined forms don't.
+
+    A token's parts are its letter runs (split where a lower-case letter meets an upper-case
+    one) and digit runs, after a trailing possessive is dropped.  With ``catenate`` a token of
+    two or more letter parts also gets their concatenation, placed right after its first letter
+    part so that it shares that part's position.
+    """
     toks = ws_array(c)
 
-    def segment_entries(seg: Column) -> Column:
-        parts = F.regexp_extract_all(seg, F.lit(LETTER_PART_PATTERN), 0)
-        is_digits = seg.rlike(r"^\p{N}+$")
-        part_entries = F.transform(parts, lambda p: F.struct(p.alias("term"), F.lit(1).alias("adv")))
+    def entries(t: Column) -> Column:
+        parts = F.regexp_extract_all(F.regexp_replace(t, POSSESSIVE_PATTERN, ""), F.lit(WORD_PART_PATTERN), 0)
+        is_letter = F.transform(parts, lambda p: ~p.rlike(r"^\p{N}+$"))
+        plain = F.transform(parts, lambda p: F.struct(p.alias("term"), F.lit(1).alias("adv")))
         if not catenate:
-            letters = part_entries
-        else:
-            joined = F.array(F.struct(F.array_join(parts, "").alias("term"), F.lit(0).alias("adv")))
-            letters = F.when(
-                F.size(parts) >= 2,
-                F.concat(F.slice(part_entries, 1, 1), joined, F.slice(part_entries, 2, 1 << 20)),
-            ).otherwise(part_entries)
-        return F.when(is_digits, F.array(F.struct(seg.alias("term"), F.lit(1).alias("adv")))).otherwise(letters)
-
-    per_token = F.transform(
-        toks,
-        lambda t: F.flatten(F.transform(F.regexp_extract_all(F.regexp_replace(t, POSSESSIVE_PATTERN, ""), F.lit(SEGMENT_PATTERN), 0), segment_entries)),
-    )
-    return F.flatten(per_token)
+            return plain
+        letters = F.filter(parts, lambda p: ~p.rlike(r"^\p{N}+$"))
+        first = F.array_position(is_letter, True).cast("int")
+        joined = F.array(F.struct(F.array_join(letters, "").alias("term"), F.lit(0).alias("adv")))
+        return F.when(
+            F.size(letters) >= 2,
+            F.concat(F.slice(plain, 1, first), joined, F.slice(plain, first + 1, 1 << 20)),
+        ).otherwise(plain)
+
+    return F.flatten(F.transform(toks, entries))
 
 
 def split_word_parts(values: DataFrame, keys: list[str] = KEYS, catenate: bool = True) -> DataFrame:
