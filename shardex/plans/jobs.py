@@ -32,8 +32,8 @@ from shardex.operators.conform import (
     spark_type,
 )
 from shardex.operators.index_build import build_postings, field_lengths, term_stats
-from shardex.session import ensure_checkpoint_dir, session_tz
-from shardex.sources.index_store import IndexTables, read_index, write_index
+from shardex.session import session_tz
+from shardex.sources.index_store import IndexTables, read_index, write_derived, write_documents
 
 DEFAULT_SHARDS = 100
 
@@ -96,21 +96,17 @@ def build_declared(
 
 def write_from_docs(spark, docs: DataFrame, specs: list[FieldSpec], key: str, path: str, quarantine: DataFrame | None = None,
                     tokens_of=None) -> IndexTables:
-    """Write ``docs``, then analyse the written documents into the other tables, marker last."""
-    written = _stage_docs(spark, docs, path)
+    """Write ``docs``, then analyse the documents as written into the other tables, marker last.
+
+    Deriving postings, terms and lengths from the written documents keeps every table
+    consistent with the surviving versions, and the source is read and deduplicated once.
+    """
+    written = write_documents(docs, path, key)
     tokens = tokens_of(written) if tokens_of else keyword_tokens(written, specs, key)
-    tables = index_tables(written, tokens, specs, key, quarantine)
-    write_index(tables, path)
+    write_derived(index_tables(written, tokens, specs, key, quarantine), path)
     return read_index(spark, path, key)
 
 
-def _stage_docs(spark, docs: DataFrame, path: str) -> DataFrame:
-    """Materialize the documents once (a checkpoint in the shared folder) so that every table
-    is derived from the same rows and the source is read a single time."""
-    ensure_checkpoint_dir(spark)
-    return docs.checkpoint(eager=True)
-
-
 def build_inferred(
     df: DataFrame, path: str, key_col: str | None = None, version: int = 1, shards: int = DEFAULT_SHARDS,
     limit: int = -1, typed: bool = True,

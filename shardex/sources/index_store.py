@@ -67,12 +67,27 @@ def write_index(tables: IndexTables, path: str) -> None:
     through the committer.  Documents are range-partitioned by (shard, key), which keeps each
     file sorted by key and lets a large shard spread over several writers.
     """
-    spark = tables.docs.sparkSession
-    key = tables.key
+    write_documents(tables.docs, path, tables.key)
+    write_derived(tables, path)
+
+
+def invalidate(spark: SparkSession, path: str) -> None:
+    """Replace an existing marker by an empty one, so the folder reads as incomplete."""
     if path_exists(spark, f"{path}/{MARKER}"):
         _write(spark.createDataFrame([], FIELD_COLUMNS), f"{path}/{MARKER}")
-    docs = tables.docs.repartitionByRange("shard", key).sortWithinPartitions("shard", key)
-    _write(docs, f"{path}/docs", "shard")
+
+
+def write_documents(docs: DataFrame, path: str, key: str) -> DataFrame:
+    """Write ``docs`` (after invalidating any marker) and return them as read back from disk."""
+    spark = docs.sparkSession
+    invalidate(spark, path)
+    ordered = docs.repartitionByRange("shard", key).sortWithinPartitions("shard", key)
+    _write(ordered, f"{path}/docs", "shard")
+    return spark.read.parquet(f"{path}/docs")
+
+
+def write_derived(tables: IndexTables, path: str) -> None:
+    """Write postings, terms, lengths and quarantine, then the marker."""
     postings = tables.postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
     _write(postings, f"{path}/postings", "field")
     _write(tables.terms.orderBy("field", "term"), f"{path}/terms")
