@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardex.functions.scalars import lower_simple, parse_instant, shard_of, text_to_double, text_to_float, text_to_int, text_to_long
+from shardex.functions.scalars import (
+    INT_MAX, INT_MIN, lower_simple, parse_instant, shard_of, text_to_double, text_to_float, text_to_int, text_to_long,
+)
 from shardex.operators import analysis as A
 from shardex.operators import conform as C
 from shardex.operators import geo_money as G
@@ -747,3 +749,192 @@ SELECT id, CASE WHEN flag_b IS NULL THEN NULL ELSE substring(flag_b, 1, 1) IN ('
   to_base64(blob) AS blob_b64
 FROM annotations
 """
+
+# Tokens of every annotations text column of the corpus, as the searches see them.
+_FIELD_TOKENS = f"""{_CORPUS},
+vals AS (UNPIVOT (SELECT id, {_TEXT_COLUMNS} FROM corpus) ON {_TEXT_COLUMNS} INTO NAME field VALUE v),
+toks AS (
+  SELECT id, field, lower(t) AS term, pos FROM (
+    SELECT id, field, unnest(a) AS t, unnest(range(len(a))) AS pos
+    FROM (SELECT id, field, regexp_extract_all(v, '{_P}') AS a FROM vals WHERE v IS NOT NULL)))"""
+
+
+def _words_sql(c: str) -> str:
+    return f"list_distinct(list_transform(coalesce({c}, []::VARCHAR[]), lambda w: lower(w)))"
+
+
+MATCH_TERMS_SQL = f"""
+WITH {_FIELD_TOKENS},
+req AS (
+  SELECT query_id, field, upper(coalesce(op, 'OR')) AS op,
+    {_words_sql('must')} AS must, {_words_sql('should')} AS should, {_words_sql('must_not')} AS must_not
+  FROM search_requests WHERE kind = 'terms'),
+docs AS (SELECT field, id, list(DISTINCT term) AS terms FROM toks GROUP BY field, id)
+SELECT r.query_id, d.id FROM req r JOIN docs d USING (field)
+WHERE (len(r.must) > 0 OR len(r.should) > 0)
+  AND list_has_all(d.terms, r.must)
+  AND NOT list_has_any(d.terms, r.must_not)
+  AND CASE WHEN r.op = 'AND' THEN list_has_all(d.terms, r.should)
+           ELSE len(r.must) > 0 OR list_has_any(d.terms, r.should) END
+"""
+
+MATCH_PHRASE_SQL = f"""
+WITH {_FIELD_TOKENS},
+req AS (
+  SELECT query_id, field, regexp_extract_all(text, '{_P}') AS a
+  FROM search_requests WHERE kind = 'phrase' AND text IS NOT NULL),
+qt AS (SELECT query_id, field, lower(unnest(a)) AS term, unnest(range(len(a))) AS rel, len(a) AS n FROM req),
+starts AS (
+  SELECT q.query_id, t.id, t.pos - q.rel AS p, any_value(q.n) AS n, count(*) AS hits
+  FROM qt q JOIN toks t ON t.field = q.field AND t.term = q.term
+  GROUP BY q.query_id, t.id, t.pos - q.rel)
+SELECT query_id, id, count(*) AS n_matches FROM starts WHERE hits = n GROUP BY query_id, id
+"""
+
+
+def _path_prefixes_sql(v: str) -> str:
+    """DuckDB form of the path prefixes: every cut before a '/' past the first character, then
+    the whole value unless it ends in '/'; a lone '/' stays itself."""
+    terms = (
+        f"list_concat(list_transform(list_filter(range(2, length({v}) + 1), lambda i: substring({v}, i, 1) = '/'),"
+        f" lambda i: substring({v}, 1, i - 1)), CASE WHEN suffix({v}, '/') THEN []::VARCHAR[] ELSE [{v}] END)"
+    )
+    return f"CASE WHEN len({terms}) = 0 AND length({v}) > 0 THEN [{v}] ELSE {terms} END"
+
+
+EXPAND_PATHS_SQL = f"""
+SELECT id, CAST(pos AS INTEGER) AS pos, term FROM (
+  SELECT id, unnest(a) AS term, unnest(range(len(a))) AS pos
+  FROM (SELECT id, {_path_prefixes_sql('path_descendent_path')} AS a FROM annotations WHERE path_descendent_path IS NOT NULL))
+"""
+
+MATCH_PATH_BELOW_SQL = f"""
+WITH {_CORPUS}
+SELECT DISTINCT r.query_id, c.id FROM search_requests r JOIN corpus c
+  ON list_contains({_path_prefixes_sql('c.path_descendent_path')}, r.text)
+WHERE r.kind = 'path_below' AND r.field = 'path_descendent_path'
+"""
+
+MATCH_PATH_ABOVE_SQL = f"""
+WITH {_CORPUS}
+SELECT DISTINCT r.query_id, c.id FROM search_requests r JOIN corpus c
+  ON list_contains({_path_prefixes_sql('r.text')}, c.path_descendent_path)
+WHERE r.kind = 'path_above' AND r.field = 'path_descendent_path'
+"""
+
+# Numeric text: trimmed of spaces, then the accepted number forms.
+_NUMBER_FORMS = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN"
+
+
+def _num_sql(x: str, to: str = "DOUBLE") -> str:
+    return f"(CASE WHEN regexp_full_match(trim({x}, ' '), '{_NUMBER_FORMS}') THEN TRY_CAST(trim({x}, ' ') AS {to}) END)"
+
+
+def _int_sql(x: str) -> str:
+    d = _num_sql(x)
+    return f"(CASE WHEN {d} = floor({d}) AND {d} BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST({d} AS INTEGER) END)"
+
+
+def _long_sql(x: str) -> str:
+    d = _num_sql(x)
+    return (
+        f"coalesce(CASE WHEN regexp_full_match(trim({x}, ' '), '[+-]?\\d+') THEN TRY_CAST(trim({x}, ' ') AS BIGINT) END,"
+        f" CASE WHEN {d} = floor({d}) AND {d} BETWEEN -9007199254740992 AND 9007199254740992 THEN CAST({d} AS BIGINT) END)"
+    )
+
+
+def _instant_sql(x: str) -> str:
+    """Date or date-time text as a UTC instant truncated to milliseconds; other text null."""
+    pattern = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?"
+    text = (
+        f"CASE WHEN length({x}) = 10 THEN {x} || 'T00:00:00Z' "
+        f"WHEN regexp_matches({x}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {x} ELSE {x} || 'Z' END"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '{pattern}') "
+        f"THEN date_trunc('millisecond', TRY_CAST({text} AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END)"
+    )
+
+
+FILTER_RANGE_SQL = f"""
+WITH {_CORPUS},
+vals AS (
+  SELECT id, 'size_i' AS field, CAST(size_i AS DOUBLE) AS v, NULL::TIMESTAMP AS t FROM corpus
+  UNION ALL SELECT id, 'weight_d', weight_d, NULL FROM corpus
+  UNION ALL SELECT id, 'score_f', CAST(score_f AS DOUBLE), NULL FROM corpus
+  UNION ALL SELECT id, 'count_l', CAST(count_l AS DOUBLE), NULL FROM corpus
+  UNION ALL SELECT id, 'sizes_is', CAST(unnest(sizes_is) AS DOUBLE), NULL FROM corpus
+  UNION ALL SELECT id, 'seen_dt', NULL, {_instant_sql('seen_dt')} FROM corpus),
+req AS (
+  SELECT request_id, field, lo, hi, lo_inclusive, hi_inclusive,
+    CASE field WHEN 'size_i' THEN {_int_sql('lo')} WHEN 'sizes_is' THEN {_int_sql('lo')}
+      WHEN 'count_l' THEN {_long_sql('lo')} WHEN 'score_f' THEN CAST({_num_sql('lo', 'FLOAT')} AS DOUBLE)
+      ELSE {_num_sql('lo')} END AS lo_v,
+    CASE field WHEN 'size_i' THEN {_int_sql('hi')} WHEN 'sizes_is' THEN {_int_sql('hi')}
+      WHEN 'count_l' THEN {_long_sql('hi')} WHEN 'score_f' THEN CAST({_num_sql('hi', 'FLOAT')} AS DOUBLE)
+      ELSE {_num_sql('hi')} END AS hi_v,
+    {_instant_sql('lo')} AS lo_t, {_instant_sql('hi')} AS hi_t
+  FROM range_requests
+  WHERE field IN ('size_i', 'weight_d', 'score_f', 'count_l', 'sizes_is', 'seen_dt')),
+ok AS (
+  SELECT * FROM req WHERE
+    CASE WHEN field = 'seen_dt' THEN (lo IS NULL OR lo_t IS NOT NULL) AND (hi IS NULL OR hi_t IS NOT NULL)
+         ELSE (lo IS NULL OR lo_v IS NOT NULL) AND (hi IS NULL OR hi_v IS NOT NULL) END)
+SELECT DISTINCT r.request_id, d.id FROM ok r JOIN vals d USING (field)
+WHERE CASE WHEN r.field = 'seen_dt' THEN d.t IS NOT NULL
+        AND (r.lo IS NULL OR CASE WHEN r.lo_inclusive THEN d.t >= r.lo_t ELSE d.t > r.lo_t END)
+        AND (r.hi IS NULL OR CASE WHEN r.hi_inclusive THEN d.t <= r.hi_t ELSE d.t < r.hi_t END)
+      ELSE d.v IS NOT NULL AND NOT isnan(d.v)
+        AND (r.lo IS NULL OR CASE WHEN r.lo_inclusive THEN d.v >= r.lo_v ELSE d.v > r.lo_v END)
+        AND (r.hi IS NULL OR CASE WHEN r.hi_inclusive THEN d.v <= r.hi_v ELSE d.v < r.hi_v END) END
+"""
+
+POINT_RANGE_SQL = f"""
+WITH {_CORPUS},
+pts AS (
+  SELECT id, {_num_sql("split_part(grid_point, ',', 1)")} AS x, {_num_sql("split_part(grid_point, ',', 2)")} AS y
+  FROM corpus WHERE len(string_split(grid_point, ',')) = 2)
+SELECT DISTINCT r.request_id, p.id FROM area_requests r JOIN pts p
+  ON p.x BETWEEN r.west AND r.east AND p.y BETWEEN r.south AND r.north
+WHERE r.kind = 'planar_box' AND r.field = 'grid_point' AND NOT isnan(p.x) AND NOT isnan(p.y)
+"""
+
+GEO_DISTANCE_SQL = f"""
+WITH {_CORPUS},
+raw AS (
+  SELECT id, 'site_p' AS field, site_p AS p FROM corpus
+  UNION ALL SELECT id, 'sites_ps', unnest(sites_ps) FROM corpus),
+pts AS (
+  SELECT id, field, {_num_sql("split_part(p, ',', 1)")} AS lat, {_num_sql("split_part(p, ',', 2)")} AS lon
+  FROM raw WHERE p IS NOT NULL AND len(string_split(p, ',')) = 2),
+valid AS (SELECT * FROM pts WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+dist AS (
+  SELECT r.request_id, v.id, r.radius_km,
+    {2 * 6371.0088} * asin(least(1.0, sqrt(
+      pow(sin((radians(v.lat) - radians(r.lat)) / 2), 2)
+      + cos(radians(r.lat)) * cos(radians(v.lat)) * pow(sin((radians(v.lon) - radians(r.lon)) / 2), 2)))) AS km
+  FROM area_requests r JOIN valid v ON v.field = r.field
+  WHERE r.kind = 'radius' AND r.radius_km IS NOT NULL AND r.lat IS NOT NULL AND r.lon IS NOT NULL)
+SELECT request_id, id, min(km) AS km FROM dist WHERE km <= radius_km GROUP BY request_id, id
+"""
+
+CONVERT_CURRENCY_SQL = f"""
+WITH money AS (
+  SELECT id, price_c AS raw,
+    CASE WHEN strpos(price_c, ',') > 0 THEN split_part(price_c, ',', 1) ELSE price_c END AS amount_text,
+    CASE WHEN strpos(price_c, ',') > 0 THEN upper(trim(string_split(price_c, ',')[-1])) ELSE 'USD' END AS code
+  FROM annotations),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(amount_text, ' '), '[+-]?((\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)')
+    THEN TRY_CAST(trim(amount_text, ' ') AS DECIMAL(24, 8)) END AS amount
+  FROM money)
+SELECT p.id, p.raw,
+  CAST(round(CASE WHEN p.amount IS NULL OR p.code = '' THEN NULL
+    WHEN p.code = 'EUR' THEN p.amount
+    WHEN d.rate IS NOT NULL THEN p.amount * d.rate
+    WHEN i.rate IS NOT NULL THEN p.amount / i.rate END, 4) AS DECIMAL(18, 4)) AS amount,
+  'EUR' AS code
+FROM parsed p
+LEFT JOIN exchange_rates d ON d.from_code = p.code AND d.to_code = 'EUR'
+LEFT JOIN exchange_rates i ON i.from_code = 'EUR' AND i.to_code = p.code
+"""
