@@ -938,3 +938,139 @@ FROM parsed p
 LEFT JOIN exchange_rates d ON d.from_code = p.code AND d.to_code = 'EUR'
 LEFT JOIN exchange_rates i ON i.from_code = 'EUR' AND i.to_code = p.code
 """
+
+# White-space tokens for DuckDB: runs of characters other than spaces, tabs, line breaks and
+# Unicode separators.
+_WS = r"[^ \t\n\x{0B}\f\r\x{85}\p{Z}]+"
+
+
+def _unnest_tokens_sql(source: str, keys: str, array: str) -> str:
+    """Rows of ``keys, pos, term`` for the items of ``array`` computed over ``source``."""
+    return f"SELECT {keys}, unnest(a) AS term, CAST(unnest(range(len(a))) AS INTEGER) AS pos FROM (SELECT {keys}, {array} AS a FROM {source})"
+
+
+TOKENIZE_WHITESPACE_SQL = f"""
+SELECT id, 0::INTEGER AS value_idx, pos, term FROM (
+  {_unnest_tokens_sql("annotations WHERE note_txt_en_split IS NOT NULL", "id", f"regexp_extract_all(note_txt_en_split, '{_WS}')")})
+"""
+
+TOKENIZE_KEYWORD_SQL = f"""
+SELECT id, 'tags_ss' AS field, pos AS value_idx, 0::INTEGER AS pos, term FROM (
+  {_unnest_tokens_sql("annotations", "id", "list_filter(tags_ss, lambda x: x IS NOT NULL)")})
+UNION ALL
+SELECT id, 'gene_acc_s', 0::INTEGER, 0::INTEGER, gene_acc_s FROM annotations WHERE gene_acc_s IS NOT NULL
+"""
+
+EDGE_NGRAMS_SQL = f"""
+WITH words AS (
+  SELECT id, pos, lower(term) AS term FROM (
+    {_unnest_tokens_sql("annotations WHERE title_t IS NOT NULL", "id", f"regexp_extract_all(title_t, '{_WS}')")}))
+SELECT id, pos, substring(term, 1, L) AS term FROM (
+  SELECT id, pos, term, unnest(range(1, least(length(term), 100) + 1)) AS L FROM words WHERE length(term) >= 1)
+"""
+
+REMOVE_STOPWORDS_SQL = f"""
+WITH toks AS (
+  SELECT id, pos, lower(term) AS term FROM (
+    {_unnest_tokens_sql("annotations WHERE body_txt_en IS NOT NULL", "id", f"regexp_extract_all(body_txt_en, '{_P}')")})),
+stop AS (SELECT DISTINCT lower(word) AS w FROM word_lists WHERE list_name = 'stop_en')
+SELECT id, pos, term FROM toks t WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.w = t.term)
+"""
+
+
+def _compact_sql(a: str) -> str:
+    kept = f"list_filter({a}, lambda x: x IS NOT NULL)"
+    return f"CASE WHEN len({kept}) > 0 THEN {kept} END"
+
+
+COMPACT_MULTIVALUED_SQL = f"""
+SELECT gene_id, {_compact_sql('synonyms')} AS synonyms, {_compact_sql('screen_scores')} AS screen_scores FROM gene_profiles
+"""
+
+COERCE_NUMERIC_ARRAYS_SQL = f"""
+SELECT doc_id, {_compact_sql(f"list_transform(series, lambda x: {_num_sql('x')})")} AS "values" FROM stat_records
+"""
+
+NORMALIZE_DATES_SQL = f"""
+SELECT 'stat_records' AS source, doc_id AS row_key, observed_at AS raw, {_instant_sql('observed_at')} AS ts FROM stat_records
+UNION ALL
+SELECT 'annotations', id, seen_dt, {_instant_sql('seen_dt')} FROM annotations
+"""
+
+SORT_MISSING_LAST_SQL = f"""
+WITH {_CORPUS},
+v AS (SELECT id, lower(label_s_lower) AS value FROM corpus),
+asc_order AS (SELECT 'asc' AS direction, row_number() OVER (ORDER BY value ASC NULLS LAST, id) AS r, id, value FROM v),
+desc_order AS (SELECT 'desc' AS direction, row_number() OVER (ORDER BY value DESC NULLS LAST, id) AS r, id, value FROM v)
+SELECT direction, CAST(r AS INTEGER) AS rank, id, value FROM (SELECT * FROM asc_order UNION ALL SELECT * FROM desc_order)
+WHERE r <= 20
+"""
+
+SUGGEST_PREFIX_SQL = f"""
+WITH {_CORPUS},
+req AS (
+  SELECT query_id, lower(trim(text)) AS p, coalesce(k, 10) AS k FROM search_requests
+  WHERE kind = 'prefix' AND field = 'title_t' AND text IS NOT NULL AND trim(text) <> ''),
+words AS (SELECT id, lower(unnest(regexp_extract_all(title_t, '{_WS}'))) AS w FROM corpus WHERE title_t IS NOT NULL),
+hits AS (
+  SELECT r.query_id, r.k, w.id, count(*) AS n_words FROM req r JOIN words w
+    ON starts_with(w.w, r.p) AND length(r.p) <= 100
+  GROUP BY r.query_id, r.k, w.id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY n_words DESC, id) AS r FROM hits)
+SELECT query_id, CAST(r AS INTEGER) AS rank, id, n_words FROM ranked WHERE r <= k
+"""
+
+NEAREST_SITES_SQL = f"""
+WITH hits AS ({GEO_DISTANCE_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY km, id) AS r FROM hits)
+SELECT request_id, CAST(r AS INTEGER) AS rank, id, km FROM ranked WHERE r <= 10
+"""
+
+GEO_GRID_JOIN_SQL = f"""
+WITH {_CORPUS},
+pts AS (
+  SELECT id, {_num_sql("split_part(site_p, ',', 1)")} AS lat, {_num_sql("split_part(site_p, ',', 2)")} AS lon
+  FROM corpus WHERE site_p IS NOT NULL AND len(string_split(site_p, ',')) = 2),
+valid AS (SELECT * FROM pts WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+SELECT DISTINCT r.request_id, p.id FROM area_requests r JOIN valid p
+  ON p.lat BETWEEN r.south AND r.north
+  AND CASE WHEN r.west <= r.east THEN p.lon BETWEEN r.west AND r.east ELSE p.lon >= r.west OR p.lon <= r.east END
+WHERE r.kind = 'box' AND r.field = 'site_p'
+  AND r.south IS NOT NULL AND r.north IS NOT NULL AND r.west IS NOT NULL AND r.east IS NOT NULL
+"""
+
+PRICE_RANGE_SEARCH_SQL = f"""
+WITH {_CORPUS},
+money AS (
+  SELECT id,
+    CASE WHEN strpos(price_c, ',') > 0 THEN split_part(price_c, ',', 1) ELSE price_c END AS amount_text,
+    CASE WHEN strpos(price_c, ',') > 0 THEN upper(trim(string_split(price_c, ',')[-1])) ELSE 'USD' END AS code
+  FROM corpus WHERE price_c IS NOT NULL),
+parsed AS (
+  SELECT id, code, CASE WHEN regexp_full_match(trim(amount_text, ' '), '[+-]?((\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)')
+    THEN TRY_CAST(trim(amount_text, ' ') AS DECIMAL(24, 8)) END AS amount
+  FROM money WHERE code <> ''),
+rates AS (SELECT upper(trim(from_code)) AS f, upper(trim(to_code)) AS t, CAST(rate AS DECIMAL(18, 6)) AS rate FROM exchange_rates),
+req AS (
+  SELECT request_id, coalesce(upper(trim(currency)), 'USD') AS target, lo, hi, lo_inclusive, hi_inclusive,
+    TRY_CAST(trim(lo) AS DECIMAL(24, 8)) AS lo_v, TRY_CAST(trim(hi) AS DECIMAL(24, 8)) AS hi_v
+  FROM range_requests WHERE field = 'price_c'),
+pairs AS (SELECT f AS code, t AS target FROM rates UNION SELECT t, f FROM rates),
+per_target AS (
+  SELECT id, code AS target, CAST(round(amount, 4) AS DECIMAL(18, 4)) AS amount FROM parsed
+  UNION ALL
+  SELECT p.id, x.target, CAST(round(CASE WHEN d.rate IS NOT NULL THEN p.amount * d.rate ELSE p.amount / i.rate END, 4)
+    AS DECIMAL(18, 4))
+  FROM parsed p JOIN pairs x ON x.code = p.code AND x.target <> p.code
+  LEFT JOIN rates d ON d.f = p.code AND d.t = x.target
+  LEFT JOIN rates i ON i.f = x.target AND i.t = p.code),
+conv AS (
+  SELECT r.request_id, c.id, r.lo, r.hi, r.lo_v, r.hi_v, r.lo_inclusive, r.hi_inclusive, c.amount
+  FROM req r JOIN per_target c ON c.target = r.target),
+hits AS (
+  SELECT * FROM conv WHERE amount IS NOT NULL
+    AND (lo IS NULL OR CASE WHEN lo_inclusive THEN amount >= lo_v ELSE amount > lo_v END)
+    AND (hi IS NULL OR CASE WHEN hi_inclusive THEN amount <= hi_v ELSE amount < hi_v END)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY amount, id) AS r FROM hits)
+SELECT request_id, CAST(r AS INTEGER) AS rank, id, amount FROM ranked WHERE r <= 10
+"""
