@@ -678,7 +678,11 @@ _TEXT_COLUMNS = (
     "contact, label_s_lower, code_s_ns, ignored_note, attr_size_i"
 )
 
-RANK_BM25_SQL = f"""
+def _bm25_sql(allowed: str = "") -> str:
+    """BM25 top-k per request over the whole corpus; ``allowed`` optionally restricts the hits
+    (a condition on the corpus row) without changing the statistics."""
+    hit_filter = f"WHERE t.id IN (SELECT id FROM corpus WHERE {allowed})" if allowed else ""
+    return f"""
 WITH {_CORPUS},
 req AS (SELECT query_id, field, text, k FROM search_requests WHERE kind = 'bm25'),
 vals AS (UNPIVOT (SELECT id, {_TEXT_COLUMNS} FROM corpus) ON {_TEXT_COLUMNS} INTO NAME field VALUE v),
@@ -698,12 +702,16 @@ scores AS (
               / (t.tf + 1.2 * (0.25 + 0.75 * l.dl / o.avgdl))), 6) AS score
   FROM qtf q JOIN tfs t USING (field, term) JOIN dfs d USING (field, term)
   JOIN totals o USING (field) JOIN lengths l ON l.field = t.field AND l.id = t.id
+  {hit_filter}
   GROUP BY q.query_id, t.id),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS rank FROM scores)
 SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.id, r.score
 FROM ranked r JOIN req USING (query_id) WHERE r.rank <= coalesce(req.k, 10)
 """
 
+
+RANK_BM25_SQL = _bm25_sql()
+
 STEM_PLURAL_SQL = f"""
 WITH terms AS (
   SELECT DISTINCT lower(unnest(regexp_extract_all(body_txt_en, '{_P}'))) AS term FROM annotations WHERE body_txt_en IS NOT NULL)
@@ -1074,3 +1082,16 @@ hits AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY amount, id) AS r FROM hits)
 SELECT request_id, CAST(r AS INTEGER) AS rank, id, amount FROM ranked WHERE r <= 10
 """
+
+FILTERED_RANKED_SEARCH_SQL = _bm25_sql(
+    f"{_instant_sql('seen_dt')} >= TIMESTAMP '2020-01-01 00:00:00' AND {_instant_sql('seen_dt')} < TIMESTAMP '2023-01-01 00:00:00'"
+)
+
+SEARCH_WITH_FACETS_SQL = f"""
+WITH hits AS ({RANK_BM25_SQL}),
+{_CORPUS},
+tags AS (SELECT DISTINCT h.query_id, h.id, unnest(c.tags_ss) AS value FROM hits h JOIN corpus c ON c.id = h.id),
+counts AS (SELECT query_id, value, count(*) AS n FROM tags WHERE value IS NOT NULL GROUP BY query_id, value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY n DESC, value) AS r FROM counts)
+SELECT query_id, value, n, CAST(r AS INTEGER) AS rank FROM ranked WHERE r <= 10
+"""
