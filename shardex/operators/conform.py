@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardex.functions.ranking import broadcast_if_small
 from shardex.functions.scalars import (
     date_to_utc_midnight,
     double_fits_int,
@@ -271,7 +272,7 @@ def conform_dynamic(df: DataFrame, field_specs: DataFrame, schema_name: str = "d
             )
         ).alias("c"),
     ).select("col_idx", "column", "inferred_type", "inferred_multi", "c.cand", "c.explicit")
-    matched = candidates.join(F.broadcast(specs), candidates["cand"] == specs["name"], "inner")
+    matched = candidates.join(broadcast_if_small(specs), candidates["cand"] == specs["name"], "inner")
     best = matched.withColumn(
         "_r",
         F.row_number().over(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardex.functions.ranking import broadcast_if_small
 from shardex.functions.scalars import lower_simple
 from shardex.operators.analysis import std_array, text_values
 from shardex.operators.conform import dedup_by_key
@@ -107,8 +108,12 @@ class SearchIndex:
         return cls(postings, terms, lengths, field_totals(lengths))
 
     def postings_for(self, wanted: DataFrame) -> DataFrame:
-        """Postings of the (field, term) pairs in ``wanted``, a small, broadcastable frame."""
-        pairs = F.broadcast(wanted.select("field", "term").distinct())
+        """Postings of the (field, term) pairs in ``wanted`` (derived from requests).
+
+        The pairs are broadcast when counting shows them small; a larger request table is
+        semi-joined with a shuffle instead.
+        """
+        pairs = broadcast_if_small(wanted.select("field", "term").distinct())
         if self.tokens is not None:
             return build_postings(self.tokens.join(pairs, ["field", "term"], "left_semi"))
         return self.postings.join(pairs, ["field", "term"], "left_semi")
@@ -117,7 +122,7 @@ class SearchIndex:
         """Dictionary rows (df, ttf) of the (field, term) pairs in ``wanted``."""
         if self.tokens is not None:
             return term_stats(self.postings_for(wanted))
-        pairs = F.broadcast(wanted.select("field", "term").distinct())
+        pairs = broadcast_if_small(wanted.select("field", "term").distinct())
         return self.terms.join(pairs, ["field", "term"], "left_semi")
 
 

@@ -39,15 +39,15 @@ def bm25_term_score(tf: Column, df: Column, n_docs: Column, dl: Column, avgdl: C
 def _scored_postings(index: SearchIndex, qterms: DataFrame) -> DataFrame:
     """Per (query, field, term, document) the BM25 term score times the term's query count."""
     counted = qterms.groupBy("query_id", "field", "term").agg(F.count(F.lit(1)).alias("qtf"))
-    if not is_small(counted):
-        raise ValueError("too many query terms for one search job; split the request table")
     postings = index.postings_for(counted)
     stats = counted.join(index.terms_for(counted).select("field", "term", "df"), ["field", "term"]).join(
         F.broadcast(index.totals), "field"
     )
     # Each query term meets at most one dictionary row, so the count of query terms (from the
-    # request table alone) bounds the statistics side.
-    matched = postings.select("field", "term", KEY, "tf").join(F.broadcast(stats), ["field", "term"])
+    # request table alone) bounds the statistics side; beyond the bound it is shuffled.
+    if is_small(counted):
+        stats = F.broadcast(stats)
+    matched = postings.select("field", "term", KEY, "tf").join(stats, ["field", "term"])
     with_len = matched.join(index.lengths, ["field", KEY])
     return with_len.withColumn(
         "score", F.col("qtf") * bm25_term_score(F.col("tf"), F.col("df"), F.col("n_docs"), F.col("dl"), F.col("avgdl"))

@@ -142,3 +142,14 @@ def test_money(spark):
                                 "request_id bigint, field string, lo string, hi string, lo_inclusive boolean, hi_inclusive boolean, currency string")
     hits = [(r["rank"], r["id"]) for r in price_range_search(docs, req, rates, "price_c").orderBy("rank").collect()]
     assert hits == [(1, "a"), (2, "b")]
+
+
+def test_bm25_without_broadcasts_matches(spark, index, monkeypatch):
+    """Request tables too large to broadcast take shuffle joins and rank the same."""
+    req = _req(spark, [(1, "bm25", "text", "red dog", None, 2, None, None, None),
+                       (2, "bm25", "text", "blue", None, None, None, None, None)])
+    want = sorted(S.rank_bm25(index, req).collect())
+    monkeypatch.setattr(S, "is_small", lambda df, max_rows=0: False)
+    monkeypatch.setattr(IB, "broadcast_if_small", lambda df, max_rows=0: df)
+    plan = S.rank_bm25(index, req)
+    assert sorted(plan.collect()) == want
