@@ -340,13 +340,20 @@ def split_word_parts(values: DataFrame, keys: list[str] = KEYS, catenate: bool =
 # ----------------------------------------------------------------------------- shingles, offsets
 
 
-def shingle_array(c, n: int = 3, min_len: int = 2, max_len: int = 18) -> Column:
-    """Runs of ``n`` consecutive kept words; a word filtered out leaves a hole no run spans."""
-    toks = std_array(c)
-    kept = F.transform(
-        toks,
+def shingle_words(c, min_len: int = 2, max_len: int = 18) -> Column:
+    """Standard words kept for shingles, lower-cased; a word filtered out becomes a null (a hole)."""
+    return F.transform(
+        std_array(c),
         lambda t: F.when(F.length(t).between(min_len, max_len) & lower_simple(t).rlike("[a-z]"), lower_simple(t)),
     )
+
+
+def shingle_runs(kept: Column, n: int = 3) -> Column:
+    """Runs of ``n`` consecutive non-null words of ``kept``; no run spans a hole.
+
+    ``kept`` should be a column reference: the lambda reads it once per start, so an inline
+    expression would be evaluated again for every start.
+    """
     size = F.size(kept)
     starts = F.when(size >= n, F.sequence(F.lit(0), size - n)).otherwise(F.array().cast("array<int>"))
     return F.transform(
@@ -359,7 +366,9 @@ def shingle_array(c, n: int = 3, min_len: int = 2, max_len: int = 18) -> Column:
 
 
 def word_shingles(values: DataFrame, keys: list[str] = KEYS, n: int = 3) -> DataFrame:
-    out = _explode_positions(values, shingle_array("value", n), keys)
+    """Runs of ``n`` words as single terms at the first word's position."""
+    kept = values.withColumn("_kept", shingle_words("value"))
+    out = _explode_positions(kept, shingle_runs(F.col("_kept"), n), keys)
     return out.filter(F.col("term").isNotNull())
 
 
@@ -367,19 +376,24 @@ def offset_positions(df: DataFrame, column: str, keys: list[str] = KEYS, gap: in
     """Tokenize each item of a multi-valued text column, offsetting later items by a gap.
 
     Item k starts after the last position of item k-1 plus one plus ``gap``; an item without
-    tokens adds ``gap`` only.  Offsets are a prefix sum over the value's items, in-array.
+    tokens adds ``gap`` only.  Offsets are a prefix sum over the value's items, in-array.  The
+    token arrays and offsets are projected as columns first, so the per-token lambda only
+    reads them.
     """
     items = F.coalesce(F.array_compact(F.col(f"`{column}`")), F.array().cast("array<string>"))
-    toks = F.transform(items, lambda x: std_array(x))
-    spans = F.transform(toks, lambda a: F.size(a) + F.lit(gap))
-    offsets = F.aggregate(spans, F.array(F.lit(0)), lambda acc, s: F.concat(acc, F.array(F.element_at(acc, -1) + s)))
+    toks = df.select(*keys, F.transform(items, lambda x: std_array(x)).alias("_toks"))
+    spans = F.transform("_toks", lambda a: F.size(a) + F.lit(gap))
+    toks = toks.withColumn(
+        "_offsets", F.aggregate(spans, F.array(F.lit(0)), lambda acc, s: F.concat(acc, F.array(F.element_at(acc, -1) + s)))
+    )
+    offsets = F.col("_offsets")
     entries = F.flatten(
         F.transform(
-            toks,
+            "_toks",
             lambda a, k: F.transform(
                 a,
                 lambda t, j: F.struct(k.alias("value_idx"), (F.element_at(offsets, k + 1) + j).alias("pos"), t.alias("term")),
             ),
         )
     )
-    return df.select(*keys, F.lit(field or column).alias("field"), F.inline(entries))
+    return toks.select(*keys, F.lit(field or column).alias("field"), F.inline(entries))

@@ -1095,3 +1095,84 @@ counts AS (SELECT query_id, value, count(*) AS n FROM tags WHERE value IS NOT NU
 ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY n DESC, value) AS r FROM counts)
 SELECT query_id, value, n, CAST(r AS INTEGER) AS rank FROM ranked WHERE r <= 10
 """
+
+# Input rows numbered, so rows that repeat an id (or have none) stay apart.
+_NUMBERED_ROWS = "SELECT row_number() OVER () AS rk, * FROM annotations"
+
+WORD_SHINGLES_SQL = f"""
+WITH toks AS (
+  SELECT rk, id, unnest(a) AS t, unnest(range(len(a))) AS pos FROM (
+    SELECT rk, id, regexp_extract_all(body_txt_en, '{_P}') AS a FROM ({_NUMBERED_ROWS}) WHERE body_txt_en IS NOT NULL)),
+kept AS (
+  SELECT rk, id, pos, CASE WHEN length(t) BETWEEN 2 AND 18 AND regexp_matches(lower(t), '[a-z]') THEN lower(t) END AS w
+  FROM toks),
+runs AS (
+  SELECT id, pos, w, lead(w, 1) OVER (PARTITION BY rk ORDER BY pos) AS w1, lead(w, 2) OVER (PARTITION BY rk ORDER BY pos) AS w2
+  FROM kept)
+SELECT id, CAST(pos AS INTEGER) AS pos, w || ' ' || w1 || ' ' || w2 AS term FROM runs
+WHERE w IS NOT NULL AND w1 IS NOT NULL AND w2 IS NOT NULL
+"""
+
+OFFSET_POSITIONS_SQL = f"""
+WITH items AS (SELECT rk, id, list_filter(tags_ss, lambda x: x IS NOT NULL) AS it FROM ({_NUMBERED_ROWS})),
+each AS (SELECT rk, id, unnest(it) AS v, unnest(range(len(it))) AS k FROM items),
+tk AS (SELECT rk, id, k, regexp_extract_all(v, '{_P}') AS a FROM each),
+based AS (
+  SELECT *, coalesce(sum(len(a) + 100) OVER (PARTITION BY rk ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base
+  FROM tk)
+SELECT id, CAST(k AS INTEGER) AS value_idx, CAST(base + j AS INTEGER) AS pos, t AS term FROM (
+  SELECT id, k, base, unnest(a) AS t, unnest(range(len(a))) AS j FROM based)
+"""
+
+CLEAN_TOKENS_SQL = f"""
+SELECT id, pos, term FROM (
+  SELECT id, pos, trim(regexp_replace(lower(term), '[^a-z]', '', 'g')) AS term FROM (
+    {_unnest_tokens_sql("annotations WHERE note_txt_en_split IS NOT NULL", "id", f"regexp_extract_all(note_txt_en_split, '{_WS}')")}))
+WHERE length(term) BETWEEN 2 AND 18
+"""
+
+FOLD_CASE_SQL = f"""
+SELECT id, pos, term, lower(term) AS folded FROM (
+  {_unnest_tokens_sql("annotations WHERE body_txt_en IS NOT NULL", "id", f"regexp_extract_all(body_txt_en, '{_P}')")})
+"""
+
+# The wildcard pattern as a LIKE pattern with '\' as escape: '\', '%' and '_' are escaped,
+# then '*' becomes '%' and '?' becomes '_'.
+_LIKE_PATTERN = r"""replace(replace(replace(replace(replace(lower(text), '\', '\\'), '%', '\%'), '_', '\_'), '*', '%'), '?', '_')"""
+
+MATCH_WILDCARD_SQL = f"""
+WITH {_FIELD_TOKENS},
+req AS (SELECT query_id, field, {_LIKE_PATTERN} AS pat FROM search_requests WHERE kind = 'wildcard' AND text IS NOT NULL),
+terms AS (SELECT DISTINCT id, field, term FROM toks)
+SELECT r.query_id, d.id, count(*) AS n_terms FROM req r JOIN terms d ON d.field = r.field AND d.term LIKE r.pat ESCAPE '\\'
+GROUP BY r.query_id, d.id
+"""
+
+RANK_MULTI_FIELD_SQL = f"""
+WITH {_CORPUS},
+req AS (SELECT query_id, text, k FROM search_requests WHERE kind = 'bm25'),
+vals AS (UNPIVOT (SELECT id, title_t, body_txt_en FROM corpus) ON title_t, body_txt_en INTO NAME field VALUE v),
+toks AS (
+  SELECT id, field, lower(t) AS term, pos FROM (
+    SELECT id, field, unnest(a) AS t, unnest(range(len(a))) AS pos
+    FROM (SELECT id, field, regexp_extract_all(v, '{_P}') AS a FROM vals WHERE v IS NOT NULL))),
+lengths AS (SELECT field, id, count(DISTINCT pos) AS dl FROM toks GROUP BY field, id),
+totals AS (SELECT field, count(*) AS n_docs, avg(dl) AS avgdl FROM lengths GROUP BY field),
+tfs AS (SELECT field, term, id, count(*) AS tf FROM toks GROUP BY field, term, id),
+dfs AS (SELECT field, term, count(*) AS df FROM tfs GROUP BY field, term),
+boosts AS (SELECT 'title_t' AS field, 2.0 AS boost UNION ALL SELECT 'body_txt_en', 1.0),
+qt AS (SELECT query_id, lower(unnest(regexp_extract_all(text, '{_P}'))) AS term FROM req WHERE text IS NOT NULL),
+qtf AS (SELECT query_id, term, count(*) AS qtf FROM qt GROUP BY query_id, term),
+per_field AS (
+  SELECT q.query_id, q.term, q.qtf, t.id,
+    b.boost * ln(1 + (o.n_docs - d.df + 0.5) / (d.df + 0.5)) * t.tf * 2.2
+      / (t.tf + 1.2 * (0.25 + 0.75 * l.dl / o.avgdl)) AS s
+  FROM qtf q JOIN tfs t ON t.term = q.term JOIN dfs d ON d.field = t.field AND d.term = t.term
+  JOIN totals o ON o.field = t.field JOIN lengths l ON l.field = t.field AND l.id = t.id
+  JOIN boosts b ON b.field = t.field),
+per_term AS (SELECT query_id, term, id, max(s) * any_value(qtf) AS s FROM per_field GROUP BY query_id, term, id),
+scores AS (SELECT query_id, id, round(sum(s), 6) AS score FROM per_term GROUP BY query_id, id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS r FROM scores)
+SELECT s.query_id, CAST(s.r AS INTEGER) AS rank, s.id, s.score FROM ranked s JOIN req USING (query_id)
+WHERE s.r <= coalesce(req.k, 10)
+"""
