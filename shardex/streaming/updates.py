@@ -85,23 +85,31 @@ def stream_latest_documents(
 
 
 # ----------------------------------------------------------------------------- term statistics
-
-
-def _latest_version(spark: SparkSession, state: str, before: int) -> int | None:
-    """The newest committed state version below ``before``."""
+#
+# State of the term-statistics stream, under ``<out>/state``, all partitioned by ``batch``:
+#   docs/      key and version of every document version a batch accepted
+#   postings/  (field, term, key, tf) of those versions
+#   deltas/    per (field, term) the change a batch made to df and ttf
+#   committed/ one marker per finished batch, written last
+#   snapshot/  the dictionary folded up to some committed batch (``upto``), written by compaction
+# A batch writes only its own partitions (overwritten if it is replayed), so its cost follows
+# the batch size, not the corpus; readers consider committed batches only.
+
+
+def _batches(spark: SparkSession, folder: str, name: str = "batch") -> list[int]:
+    """Partition values ``name=N`` present under ``folder`` (an empty list if it is absent)."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(state)
+    p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
-            v = int(name[2:])
-            if v < before and (best is None or v > best):
-                best = v
-    return best
+        return []
+    prefix = f"{name}="
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix))
+
+
+def _committed(spark: SparkSession, state: str, before: int | None = None) -> list[int]:
+    done = _batches(spark, f"{state}/{COMMITTED}")
+    return [b for b in done if before is None or b < before]
 
 
 def _term_counts(docs: DataFrame, fields: list[str], key: str) -> DataFrame:
@@ -109,42 +117,50 @@ def _term_counts(docs: DataFrame, fields: list[str], key: str) -> DataFrame:
     return build_postings(tokens, key).select("field", "term", key, "tf")
 
 
+def _log(spark: SparkSession, state: str, table: str, batches: list[int]) -> DataFrame | None:
+    """Rows of ``table`` written by the given batches (partition-pruned), or None."""
+    if not batches:
+        return None
+    return spark.read.parquet(f"{state}/{table}").filter(F.col("batch").isin(batches))
+
+
 def apply_term_batch(
     spark: SparkSession, batch: DataFrame, state: str, batch_id: int, key: str, updated: str, fields: list[str]
 ) -> None:
-    """Fold one micro-batch into the current documents and the term dictionary.
+    """Fold one micro-batch into the term dictionary.
 
-    Winning rows add their term counts and the versions they replace subtract theirs, so each
-    batch touches only the terms of changed documents.  The new state is written as version
-    ``batch_id`` and committed last; a replayed batch recomputes it from the same base.
+    The batch's newest row per key wins when it is newer than the key's committed version; a
+    winner adds its term counts and the version it replaces (found through the key and version
+    columns of the committed log) subtracts the counts stored for it.  The batch writes its
+    winners, their postings and the resulting delta under ``batch=<batch_id>`` and then its
+    marker, so a replay after a failure rewrites the same partitions.
     """
-    prev = _latest_version(spark, state, batch_id)
-    cols = [key, updated, *fields]
-    fresh = dedup_by_key(batch.filter(F.col(key).isNotNull()).select(*cols), key, updated)
-    if prev is None:
-        cur_docs = fresh.limit(0)
-        cur_terms = spark.createDataFrame([], "field string, term string, df bigint, ttf bigint")
+    done = _committed(spark, state, batch_id)
+    fresh = dedup_by_key(batch.filter(F.col(key).isNotNull()).select(key, updated, *fields), key, updated)
+    logged = _log(spark, state, "docs", done)
+    if logged is not None:
+        prev = dedup_by_key(logged.join(fresh.select(key), key, "left_semi"), key, updated).select(
+            key, F.col(updated).alias("_old"), F.col("batch").alias("_old_batch")
+        )
+        cand = fresh.join(prev, key, "left")
     else:
-        cur_docs = spark.read.parquet(f"{state}/v={prev}/docs")
-        cur_terms = spark.read.parquet(f"{state}/v={prev}/terms")
-    old = cur_docs.select(key, F.col(updated).alias("_old"))
-    winners = fresh.join(old, key, "left").filter(F.col("_old").isNull() | (F.col(updated) > F.col("_old"))).select(*cols)
-    replaced = cur_docs.join(winners.select(key), key, "left_semi")
-    docs = cur_docs.join(winners.select(key), key, "left_anti").unionByName(winners)
-    plus = _term_counts(winners, fields, key).withColumn("_sign", F.lit(1))
-    minus = _term_counts(replaced, fields, key).withColumn("_sign", F.lit(-1))
-    delta = plus.unionByName(minus).groupBy("field", "term").agg(
-        F.sum("_sign").alias("_ddf"), F.sum(F.col("_sign") * F.col("tf")).alias("_dttf")
-    )
-    terms = cur_terms.join(delta, ["field", "term"], "full_outer").select(
-        "field", "term",
-        (F.coalesce("df", F.lit(0)) + F.coalesce("_ddf", F.lit(0))).cast("bigint").alias("df"),
-        (F.coalesce("ttf", F.lit(0)) + F.coalesce("_dttf", F.lit(0))).cast("bigint").alias("ttf"),
-    ).filter(F.col("df") > 0)
-    out = f"{state}/v={batch_id}"
-    docs.write.mode("overwrite").parquet(f"{out}/docs")
-    terms.write.mode("overwrite").parquet(f"{out}/terms")
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("overwrite").parquet(f"{out}/{COMMITTED}")
+        cand = fresh.withColumn("_old", F.lit(None).cast(fresh.schema[updated].dataType)).withColumn("_old_batch", F.lit(None).cast("int"))
+    winners = cand.filter(F.col("_old").isNull() | (F.col(updated) > F.col("_old")))
+    plus = _term_counts(winners.select(key, *fields), fields, key)
+    deltas = plus.select("field", "term", F.lit(1).alias("_s"), "tf")
+    postings = _log(spark, state, "postings", done)
+    if postings is not None:
+        replaced = winners.filter(F.col("_old_batch").isNotNull()).select(key, F.col("_old_batch").alias("batch"))
+        minus = postings.join(replaced, [key, "batch"], "left_semi")
+        deltas = deltas.unionByName(minus.select("field", "term", F.lit(-1).alias("_s"), "tf"))
+    delta = deltas.groupBy("field", "term").agg(
+        F.sum("_s").cast("bigint").alias("ddf"), F.sum(F.col("_s") * F.col("tf")).cast("bigint").alias("dttf")
+    ).filter((F.col("ddf") != 0) | (F.col("dttf") != 0))
+    part = f"batch={batch_id}"
+    winners.select(key, updated).write.mode("overwrite").parquet(f"{state}/docs/{part}")
+    plus.write.mode("overwrite").parquet(f"{state}/postings/{part}")
+    delta.write.mode("overwrite").parquet(f"{state}/deltas/{part}")
+    spark.createDataFrame([(batch_id,)], "id bigint").coalesce(1).write.mode("overwrite").parquet(f"{state}/{COMMITTED}/{part}")
 
 
 def stream_term_stats(
@@ -166,9 +182,46 @@ def stream_term_stats(
     )
 
 
+_EMPTY_TERMS = "field string, term string, df bigint, ttf bigint"
+
+
 def current_terms(spark: SparkSession, out: str) -> DataFrame:
-    """The term dictionary of the newest committed state."""
-    v = _latest_version(spark, f"{out}/state", 1 << 62)
-    if v is None:
-        return spark.createDataFrame([], "field string, term string, df bigint, ttf bigint")
-    return spark.read.parquet(f"{out}/state/v={v}/terms")
+    """The term dictionary after the committed batches: the newest snapshot plus later deltas."""
+    state = f"{out}/state"
+    done = _committed(spark, state)
+    snaps = [
+        u for u in _batches(spark, f"{state}/snapshot", "upto")
+        if u in done and path_exists(spark, f"{state}/snapshot/upto={u}/_SUCCESS")
+    ]
+    upto = snaps[-1] if snaps else None
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{state}/snapshot/upto={upto}").select(
+            "field", "term", F.col("df").alias("ddf"), F.col("ttf").alias("dttf")))
+    later = [b for b in done if upto is None or b > upto]
+    deltas = _log(spark, state, "deltas", later)
+    if deltas is not None:
+        parts.append(deltas.select("field", "term", "ddf", "dttf"))
+    if not parts:
+        return spark.createDataFrame([], _EMPTY_TERMS)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("field", "term").agg(
+        F.sum("ddf").cast("bigint").alias("df"), F.sum("dttf").cast("bigint").alias("ttf")
+    ).filter(F.col("df") > 0)
+
+
+def compact_term_state(spark: SparkSession, out: str) -> int | None:
+    """Fold the committed deltas into a snapshot of the dictionary, so readers sum fewer files.
+
+    The snapshot is written under ``upto=<last committed batch>``; a reader uses it only once it
+    is complete (its ``_SUCCESS`` marker), and the deltas stay for the batches after it.
+    Returns the batch the snapshot covers, or None when nothing is committed.
+    """
+    state = f"{out}/state"
+    done = _committed(spark, state)
+    if not done:
+        return None
+    upto = done[-1]
+    terms = current_terms(spark, out)
+    terms.write.mode("overwrite").parquet(f"{state}/snapshot/upto={upto}")
+    return upto
