@@ -16,7 +16,6 @@ from shardex.functions.scalars import shard_of
 from shardex.operators.conform import VERSION, dedup_by_key
 from shardex.operators.index_build import build_postings, standard_tokens
 from shardex.operators.analysis import text_values
-from shardex.session import ensure_checkpoint_dir
 from shardex.sources.index_store import path_exists
 
 COMMITTED = "_committed"
@@ -28,53 +27,84 @@ def _read_stream(spark: SparkSession, source: str, files_per_batch: int) -> Data
 
 
 # ----------------------------------------------------------------------------- latest documents
+#
+# State of the document stream, under ``<out>``:
+#   log/batch=N/        the newest row per key of micro-batch N (key, columns, _version_, shard)
+#   quarantine/batch=N/ the rows of micro-batch N without a key
+#   committed/batch=N/  a marker written after both, so readers see whole batches only
+#   base/upto=N/        every key's newest version up to batch N, written by compaction
+# An upsert appends one batch and its marker, so its cost follows the batch, not the table;
+# the newest version of a key wins when the table is read (``current_documents``).
 
 
 def upsert_documents(
-    spark: SparkSession, batch: DataFrame, docs_path: str, quarantine_path: str, batch_id: int,
+    spark: SparkSession, batch: DataFrame, out: str, batch_id: int,
     key: str, order_by: str, columns: list[str], shards: int,
 ) -> None:
-    """Merge one micro-batch into the documents table, rewriting only the shards it touches."""
-    batch = batch.persist()
-    try:
-        bad = batch.filter(F.col(key).isNull())
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        fresh = dedup_by_key(batch, key, order_by).select(
-            *columns, F.col(order_by).cast("bigint").alias(VERSION), shard_of(key, shards).alias("shard")
-        )
-        if path_exists(spark, docs_path):
-            current = spark.read.parquet(docs_path)
-            touched = fresh.select("shard").distinct()
-            current = current.join(touched, "shard", "left_semi").select(*columns, VERSION, "shard")
-            merged = dedup_by_key(current.unionByName(fresh), key, VERSION)
-        else:
-            merged = fresh
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("shard")
-            .parquet(docs_path)
-        )
-    finally:
-        batch.unpersist()
+    """Upsert one micro-batch: its rows without a key to quarantine, its newest row per key to
+    the log, then its commit marker.  A replay overwrites the same partitions."""
+    part = f"batch={batch_id}"
+    batch.filter(F.col(key).isNull()).write.mode("overwrite").parquet(f"{out}/quarantine/{part}")
+    fresh = dedup_by_key(batch, key, order_by).select(
+        *columns, F.col(order_by).cast("bigint").alias(VERSION), shard_of(key, shards).alias("shard")
+    )
+    fresh.write.mode("overwrite").parquet(f"{out}/log/{part}")
+    spark.createDataFrame([(batch_id,)], "id bigint").coalesce(1).write.mode("overwrite").parquet(f"{out}/{COMMITTED}/{part}")
+
+
+def _newest_base(spark: SparkSession, out: str, done: list[int]) -> int | None:
+    bases = [u for u in _batches(spark, f"{out}/base", "upto") if u in done and path_exists(spark, f"{out}/base/upto={u}/_SUCCESS")]
+    return bases[-1] if bases else None
+
+
+def current_documents(spark: SparkSession, out: str, key: str = "doc_id") -> DataFrame | None:
+    """The newest version of every key: the newest complete base plus the committed batches
+    after it, deduplicated by key on ``_version_`` (one shuffle by key).  None before any batch."""
+    done = _batches(spark, f"{out}/{COMMITTED}")
+    if not done:
+        return None
+    upto = _newest_base(spark, out, done)
+    later = [b for b in done if upto is None or b > upto]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{out}/base/upto={upto}"))
+    log = _log(spark, out, "log", later)
+    if log is not None:
+        parts.append(log.drop("batch"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return dedup_by_key(rows, key, VERSION)
+
+
+def compact_documents(spark: SparkSession, out: str, key: str = "doc_id") -> int | None:
+    """Write the current documents as a base covering every committed batch, partitioned by
+    shard and sorted by key, so readers merge fewer log files.  Returns the batch covered."""
+    done = _batches(spark, f"{out}/{COMMITTED}")
+    if not done:
+        return None
+    upto = done[-1]
+    docs = current_documents(spark, out, key)
+    (
+        docs.repartitionByRange("shard", key).sortWithinPartitions("shard", key)
+        .write.mode("overwrite").partitionBy("shard").parquet(f"{out}/base/upto={upto}")
+    )
+    return upto
 
 
 def stream_latest_documents(
     spark: SparkSession, source: str, out: str, key: str = "doc_id", order_by: str = "batch_seq",
     columns: list[str] | None = None, shards: int = 100, files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``<out>/docs`` at the newest version of each key.
+    """Start the stream that keeps the newest version of each key under ``out``.
 
     Rows without a key go to ``<out>/quarantine``; ``<out>/checkpoint`` makes it restartable.
-    A late row still wins when its version is higher.
+    A late row still wins when its version is higher.  Read the result with
+    ``current_documents``.
     """
     cols = columns or [key, "raw_data"]
     stream = _read_stream(spark, source, files_per_batch)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_documents(spark, batch, f"{out}/docs", f"{out}/quarantine", batch_id, key, order_by, cols, shards)
+        upsert_documents(spark, batch, out, batch_id, key, order_by, cols, shards)
 
     return (
         stream.writeStream.foreachBatch(run)

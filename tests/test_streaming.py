@@ -67,3 +67,40 @@ def test_no_batches_give_an_empty_dictionary(spark):
     out = tempfile.mkdtemp(prefix="shardex-stream-test-")
     assert U.current_terms(spark, out).count() == 0
     assert U.compact_term_state(spark, out) is None
+
+
+DOC_SCHEMA = "doc_id string, raw_data string, batch_seq bigint"
+
+# Made-up records: k1 gets a newer version later and a stale one after that; k3 arrives late
+# with a higher version; one row has no key.
+DOC_BATCHES = [
+    [("k1", "a", 1), ("k2", "b", 1), ("k1", "a0", 0)],
+    [("k1", "c", 5), (None, "no key", 9), ("k3", "d", 2)],
+    [("k1", "stale", 4), ("k3", "e", 3), ("k2", "b", 1)],
+]
+
+
+def _upsert(spark, out, i, rows):
+    df = spark.createDataFrame(rows, DOC_SCHEMA)
+    U.upsert_documents(spark, df, out, i, "doc_id", "batch_seq", ["doc_id", "raw_data"], 4)
+
+
+def _docs(spark, out):
+    return sorted((r["doc_id"], r["raw_data"], r["_version_"]) for r in U.current_documents(spark, out).collect())
+
+
+def test_document_upserts_keep_the_newest_version(spark):
+    out = tempfile.mkdtemp(prefix="shardex-docs-test-")
+    assert U.current_documents(spark, out) is None
+    _upsert(spark, out, 0, DOC_BATCHES[0])
+    _upsert(spark, out, 1, DOC_BATCHES[1])
+    _upsert(spark, out, 1, DOC_BATCHES[1])  # replayed batch
+    assert U.compact_documents(spark, out) == 1
+    # An attempt at batch 2 that stopped before its marker is invisible.
+    spark.createDataFrame([("k9", "junk", 99, 0)], "doc_id string, raw_data string, _version_ bigint, shard int").write.parquet(
+        f"{out}/log/batch=2"
+    )
+    assert _docs(spark, out) == [("k1", "c", 5), ("k2", "b", 1), ("k3", "d", 2)]
+    _upsert(spark, out, 2, DOC_BATCHES[2])
+    assert _docs(spark, out) == [("k1", "c", 5), ("k2", "b", 1), ("k3", "e", 3)]
+    assert spark.read.parquet(f"{out}/quarantine").filter(F.col("doc_id").isNull()).count() == 1
