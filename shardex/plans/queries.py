@@ -1176,3 +1176,42 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DES
 SELECT s.query_id, CAST(s.r AS INTEGER) AS rank, s.id, s.score FROM ranked s JOIN req USING (query_id)
 WHERE s.r <= coalesce(req.k, 10)
 """
+
+SHARD_MANIFEST_SQL = """
+WITH docs AS (SELECT DISTINCT doc_id FROM stat_records WHERE doc_id IS NOT NULL)
+SELECT CAST((('0x' || substr(md5(doc_id), 1, 8))::BIGINT) % 100 AS INTEGER) AS shard,
+  count(*) AS n_docs, min(doc_id) AS min_id, max(doc_id) AS max_id
+FROM docs GROUP BY 1
+"""
+
+# Links and e-mail addresses for DuckDB: the library's pattern with white space spelled out.
+_URL_OR_EMAIL = r"https?://[^ \t\n\x{0B}\f\r]+|[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
+
+EXTRACT_EMAILS_URLS_SQL = f"""
+WITH vals AS (
+  SELECT id, 'contact' AS field, contact AS v FROM annotations WHERE contact IS NOT NULL
+  UNION ALL SELECT id, 'body_txt_en', body_txt_en FROM annotations WHERE body_txt_en IS NOT NULL),
+found AS (
+  SELECT id, field, unnest(a) AS t, unnest(range(len(a))) AS pos
+  FROM (SELECT id, field, regexp_extract_all(v, '{_URL_OR_EMAIL}') AS a FROM vals))
+SELECT id, field, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN regexp_matches(t, '^https?://') THEN 'url' ELSE 'email' END AS kind,
+  CASE WHEN regexp_matches(t, '^https?://') THEN regexp_replace(t, '[.,);]+$', '') ELSE t END AS term
+FROM found
+"""
+
+STRIP_CLITICS_SQL = f"""
+WITH arts AS (SELECT DISTINCT lower(word) AS a FROM word_lists WHERE list_name = 'articles_fr'),
+fr AS (
+  SELECT id, 'body_txt_fr' AS field, pos, term FROM (
+    {_unnest_tokens_sql("annotations WHERE body_txt_fr IS NOT NULL", "id", f"regexp_extract_all(body_txt_fr, '{_P}')")})),
+en AS (
+  SELECT id, 'body_txt_en' AS field, pos, term FROM (
+    {_unnest_tokens_sql("annotations WHERE body_txt_en IS NOT NULL", "id", f"regexp_extract_all(body_txt_en, '{_P}')")}))
+SELECT id, field, pos,
+  CASE WHEN lower(regexp_extract(term, '^([^''’]+)[''’]', 1)) IN (SELECT a FROM arts)
+       THEN regexp_replace(term, '^[^''’]+[''’]', '') ELSE term END AS term
+FROM fr
+UNION ALL
+SELECT id, field, pos, regexp_replace(term, '[''’][sS]$', '') FROM en
+"""
