@@ -623,6 +623,8 @@ SELECT doc_id, CAST((('0x' || substr(md5(doc_id), 1, 8))::BIGINT) % 100 AS INTEG
 FROM stat_records WHERE doc_id IS NOT NULL
 """
 
+READ_SOURCE_SQL = "SELECT * FROM stat_records"
+
 STAMP_VERSION_SQL = "SELECT gene_id, CAST(7 AS BIGINT) AS _version_ FROM gene_profiles"
 
 PROJECT_DECLARED_SQL = "SELECT doc_id, raw_data, CAST(NULL AS BIGINT) AS _version_ FROM stat_records"
