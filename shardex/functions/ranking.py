@@ -37,17 +37,6 @@ def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, ran
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= F.lit(k))
 
 
-def top_k_by_column(
-    df: DataFrame, group_cols: list[str], order: list[Column], k_col: str, default_k: int, rank_col: str = "rank"
-) -> DataFrame:
-    """Per-group top-k where each group carries its own ``k`` (null means ``default_k``)."""
-    k_eff = F.coalesce(F.col(k_col), F.lit(default_k))
-    k_max_row = df.agg(F.max(k_eff).alias("k")).first()
-    k_max = int(k_max_row["k"]) if k_max_row and k_max_row["k"] is not None else default_k
-    ranked = top_k(df, group_cols, order, max(k_max, 0), rank_col)
-    return ranked.filter(F.col(rank_col) <= k_eff)
-
-
 def global_rank(df: DataFrame, part_cols: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row within its partition group by a total order, with no group in one task.
 
