@@ -50,6 +50,14 @@ def field_lengths(tokens: DataFrame, key: str = KEY) -> DataFrame:
     return tokens.groupBy("field", key).agg(F.count_distinct("pos").alias("dl"))
 
 
+def lengths_from_postings(postings: DataFrame, key: str = KEY) -> DataFrame:
+    """Field lengths from postings: the distinct positions over a document's terms in a field,
+    the same count as ``field_lengths`` gives from the tokens."""
+    return postings.groupBy("field", key).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).cast("bigint").alias("dl")
+    )
+
+
 def field_totals(lengths: DataFrame) -> DataFrame:
     """Per field: documents with a token (n_docs) and their mean length (avgdl)."""
     return lengths.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))

@@ -31,9 +31,9 @@ from shardex.operators.conform import (
     reject_rows,
     spark_type,
 )
-from shardex.operators.index_build import build_postings, field_lengths, term_stats
+from shardex.operators.index_build import build_postings, lengths_from_postings, term_stats
 from shardex.session import session_tz
-from shardex.sources.index_store import IndexTables, read_index, write_derived, write_documents
+from shardex.sources.index_store import IndexTables, read_index, write_derived, write_documents, write_postings
 
 DEFAULT_SHARDS = 100
 
@@ -46,19 +46,6 @@ def keyword_tokens(docs: DataFrame, specs: list[FieldSpec], key: str) -> DataFra
     return A.tokenize_keyword(values)
 
 
-def index_tables(docs: DataFrame, tokens: DataFrame, specs: list[FieldSpec], key: str, quarantine: DataFrame | None = None) -> IndexTables:
-    postings = build_postings(tokens)
-    return IndexTables(
-        docs=docs,
-        postings=postings,
-        terms=term_stats(postings),
-        lengths=field_lengths(tokens),
-        fields=fields_frame(docs.sparkSession, specs),
-        key=key,
-        quarantine=quarantine,
-    )
-
-
 def declared_documents(
     df: DataFrame, specs: list[FieldSpec], order_by: str, limit: int = -1, shards: int = DEFAULT_SHARDS, on_error: str = "quarantine"
 ) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +90,14 @@ def write_from_docs(spark, docs: DataFrame, specs: list[FieldSpec], key: str, pa
     """
     written = write_documents(docs, path, key)
     tokens = tokens_of(written) if tokens_of else keyword_tokens(written, specs, key)
-    write_derived(index_tables(written, tokens, specs, key, quarantine), path)
+    # Postings are written first and the statistics read from the written copy, so the analysis
+    # chains run once rather than once per derived table.
+    postings = write_postings(build_postings(tokens), path)
+    tables = IndexTables(
+        docs=written, postings=postings, terms=term_stats(postings), lengths=lengths_from_postings(postings),
+        fields=fields_frame(spark, specs), key=key, quarantine=quarantine,
+    )
+    write_derived(tables, path, postings_written=True)
     return read_index(spark, path, key)
 
 

@@ -86,10 +86,17 @@ def write_documents(docs: DataFrame, path: str, key: str) -> DataFrame:
     return spark.read.parquet(f"{path}/docs")
 
 
-def write_derived(tables: IndexTables, path: str) -> None:
-    """Write postings, terms, lengths and quarantine, then the marker."""
-    postings = tables.postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
-    _write(postings, f"{path}/postings", "field")
+def write_postings(postings: DataFrame, path: str) -> DataFrame:
+    """Write the postings, range-partitioned by (field, term), and return them as read back."""
+    ordered = postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
+    _write(ordered, f"{path}/postings", "field")
+    return postings.sparkSession.read.parquet(f"{path}/postings")
+
+
+def write_derived(tables: IndexTables, path: str, postings_written: bool = False) -> None:
+    """Write postings (unless already written), terms, lengths and quarantine, then the marker."""
+    if not postings_written:
+        write_postings(tables.postings, path)
     _write(tables.terms.orderBy("field", "term"), f"{path}/terms")
     _write(tables.lengths.repartition("field").sortWithinPartitions("field", "id"), f"{path}/lengths", "field")
     if tables.quarantine is not None:

@@ -142,3 +142,24 @@ def test_declared_job_on_test_tables(spark, sf):
     docs = q.build_declared_index(spark, sf)
     assert docs.count() == docs.select("doc_id").distinct().count()
     assert docs.filter(F.col("doc_id").isNull()).count() == 0
+
+
+def test_lengths_and_terms_from_written_postings_equal_token_statistics(spark, out):
+    """Statistics read from the written postings match those counted from the tokens, holes
+    (a removed word) and stacked tokens (two terms at one position) included."""
+    from shardex.operators import index_build as IB
+
+    docs = spark.createDataFrame([("d1", 0), ("d2", 0)], "id string, shard int")
+    tokens = spark.createDataFrame(
+        [("d1", "t", 0, 0, "red"), ("d1", "t", 0, 2, "fox"), ("d1", "t", 0, 2, "fix"), ("d1", "t", 0, 3, "red"),
+         ("d2", "t", 0, 0, "dog"), ("d2", "u", 0, 5, "dog")],
+        "id string, field string, value_idx int, pos int, term string",
+    )
+    specs = [FieldSpec("id", "string", True, True, False, True, True)]
+    t = J.write_from_docs(spark, docs, specs, "id", out, None, lambda written: tokens)
+    assert sorted(map(tuple, t.lengths.select("field", "id", "dl").collect())) == sorted(
+        map(tuple, IB.field_lengths(tokens).select("field", "id", "dl").collect())
+    ) == [("t", "d1", 3), ("t", "d2", 1), ("u", "d2", 1)]
+    assert sorted(map(tuple, t.terms.select("field", "term", "df", "ttf").collect())) == sorted(
+        map(tuple, IB.term_stats(IB.build_postings(tokens)).select("field", "term", "df", "ttf").collect())
+    )
