@@ -69,12 +69,18 @@ def max_k(requests: DataFrame, default_k: int) -> int:
     return max(int(row["k"]), 0) if row and row["k"] is not None else default_k
 
 
-def rank_bm25(index: SearchIndex, requests: DataFrame, default_k: int = DEFAULT_K, allowed: DataFrame | None = None) -> DataFrame:
+def rank_bm25(
+    index: SearchIndex, requests: DataFrame, default_k: int = DEFAULT_K, allowed: DataFrame | None = None,
+    terms: DataFrame | None = None,
+) -> DataFrame:
     """Top-k documents per request by BM25 in the request's field.
 
     ``allowed`` (a frame of ids) restricts the hits without changing N, df or avgdl.
+    ``terms`` (``query_id, field, term``) gives query terms already analysed by the field's
+    chain; by default the request text is split into standard, lower-cased words.
     """
-    scores = _scored_postings(index, query_terms(requests)).groupBy("query_id", KEY).agg(F.sum("score").alias("score"))
+    qterms = query_terms(requests) if terms is None else terms.select("query_id", "field", "term")
+    scores = _scored_postings(index, qterms).groupBy("query_id", KEY).agg(F.sum("score").alias("score"))
     if allowed is not None:
         scores = scores.join(allowed.select(KEY).distinct(), KEY, "left_semi")
     return _ranked(scores, requests, default_k)

@@ -22,9 +22,9 @@ from shardex.operators import index_build as IB
 from shardex.operators import search as S
 from shardex.operators import sketches as SK
 from shardex.operators import stemming as ST
-from shardex.operators.chains import Lists, analyze_corpus
+from shardex.operators.chains import Lists, analyze, analyze_corpus
 from shardex.plans import jobs as J
-from shardex.session import session_tz, work_path
+from shardex.session import ensure_checkpoint_dir, session_tz, work_path
 from shardex.sources import index_store as IS
 from shardex.sources.parquet import scan_parquet, table
 
@@ -419,6 +419,35 @@ def filtered_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     return S.rank_bm25(search_index(spark, folder, req, corpus), req, allowed=allowed)
 
 
+def rank_bm25_analyzed(spark: SparkSession, folder: str) -> DataFrame:
+    """BM25 top-k where documents and request text go through the searched field's own chain.
+
+    Documents take the field type's index-side chain (stop words, stemming, word parts, ...)
+    and requests its query-side chain (synonyms included), as a search on that field type
+    analyses both; statistics come from the index-side tokens.
+    """
+    req = _requests(spark, folder, "bm25")
+    types = _dynamic_text_types(spark, folder)
+    named = req.filter(F.col("field").isin(list(types))).select("field").distinct().collect()
+    fields = sorted(r["field"] for r in named)
+    if not fields:
+        return spark.createDataFrame([], "query_id bigint, rank int, id string, score double")
+    lists = _lists(spark, folder)
+    corpus = annotations_corpus(spark, folder)
+    # The analysed tokens and query terms feed postings, statistics and lengths; each is
+    # materialized once in the shared checkpoint folder so the chains run a single time.
+    ensure_checkpoint_dir(spark)
+    tokens = analyze_corpus(corpus, {f: types[f] for f in fields}, lists, "index").checkpoint(eager=True)
+    values = req.filter(F.col("text").isNotNull()).select(
+        "query_id", "field", F.lit(0).alias("value_idx"), F.col("text").alias("value")
+    )
+    qterms = None
+    for f in fields:
+        t = analyze(values.filter(F.col("field") == f), types[f], lists, "query", ["query_id"]).select("query_id", "field", "term")
+        qterms = t if qterms is None else qterms.unionByName(t)
+    return S.rank_bm25(IB.SearchIndex.from_tokens(tokens), req, terms=qterms.checkpoint(eager=True))
+
+
 def rank_multi_field(spark: SparkSession, folder: str) -> DataFrame:
     req = _requests(spark, folder, "bm25")
     index = IB.SearchIndex.from_corpus(annotations_corpus(spark, folder), ["title_t", "body_txt_en"])

@@ -153,3 +153,55 @@ def test_bm25_without_broadcasts_matches(spark, index, monkeypatch):
     monkeypatch.setattr(IB, "broadcast_if_small", lambda df, max_rows=0: df)
     plan = S.rank_bm25(index, req)
     assert sorted(plan.collect()) == want
+
+
+def test_bm25_over_analysed_terms_matches_brute_force(spark):
+    """Ranking with a field's chain (stop words, Porter stems) equals BM25 computed by hand from
+    the chain's own tokens; plain word matching finds none of these stems."""
+    import math
+
+    from shardex.operators.chains import Lists, analyze, analyze_corpus
+
+    corpus = spark.createDataFrame(
+        [("d1", "The running dogs run"), ("d2", "a cat runs"), ("d3", "Cats and dogs"), ("d4", None)],
+        "id string, body string",
+    )
+    lists = Lists(
+        spark.createDataFrame([("stop_en", "the", None), ("stop_en", "a", None), ("stop_en", "and", None)],
+                              "list_name string, word string, mapped string"),
+        spark.createDataFrame([], "rule_id bigint, kind string, terms array<string>, targets array<string>"),
+    )
+    tokens = analyze_corpus(corpus, {"body": "text_en"}, lists, "index")
+    req = _req(spark, [(1, "bm25", "body", "Running", None, None, None, None, None),
+                       (2, "bm25", "body", "the dogs", None, 2, None, None, None)])
+    values = req.select("query_id", "field", F.lit(0).alias("value_idx"), F.col("text").alias("value"))
+    qterms = analyze(values, "text_en", lists, "query", ["query_id"]).select("query_id", "field", "term")
+    got = sorted(map(tuple, S.rank_bm25(IB.SearchIndex.from_tokens(tokens), req, terms=qterms).collect()))
+
+    toks = [(r["id"], r["term"], r["pos"]) for r in tokens.collect()]
+    docs = {d for d, _, _ in toks}
+    dl = {d: len({p for x, _, p in toks if x == d}) for d in docs}
+    avgdl = sum(dl.values()) / len(docs)
+    tf = {}
+    for d, t, _ in toks:
+        tf[(d, t)] = tf.get((d, t), 0) + 1
+    df = {t: len({d for d, x, _ in toks if x == t}) for _, t, _ in toks}
+    want = []
+    for qid, k in ((1, 10), (2, 2)):
+        terms = [r["term"] for r in qterms.filter(F.col("query_id") == qid).collect()]
+        scores = {}
+        for d in docs:
+            s = 0.0
+            for t in terms:
+                if (d, t) in tf:
+                    idf = math.log(1 + (len(docs) - df[t] + 0.5) / (df[t] + 0.5))
+                    f = tf[(d, t)]
+                    s += idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * dl[d] / avgdl))
+            if s > 0:
+                scores[d] = round(s, 6)
+        ranked = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:k]
+        want += [(qid, i + 1, d, s) for i, (d, s) in enumerate(ranked)]
+    assert got == sorted(want)
+    assert [g[2] for g in got if g[0] == 1] == ["d1", "d2"]
+    plain = S.rank_bm25(IB.SearchIndex.from_corpus(corpus, ["body"]), req.filter(F.col("query_id") == 1)).collect()
+    assert [r["id"] for r in plain] == ["d1"]
