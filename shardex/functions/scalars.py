@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 # or a point and digits, then an optional exponent; or a signed Infinity; or NaN.  Java would
 # also take suffixed ("1d") and hexadecimal ("0x1p3") forms and Spark takes "inf", so the
 # pattern guards every cast.
-NUMERIC_PATTERN = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)$|^NaN$"
+NUMERIC_PATTERN = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)\z|^NaN\z"
 
 # Accepted instants: yyyy-MM-dd, optionally followed by T or a space, HH:mm:ss, an optional
 # fraction and an optional Z or +hh:mm / -hh:mm offset.  No zone means UTC.
 INSTANT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 INT_MIN = -2147483648
@@ -66,10 +66,11 @@ def text_to_int(c) -> Column:
 
 
 def text_to_long(c) -> Column:
+    """Whole numeric text inside the 64-bit range to bigint, every digit kept; other text to null."""
     t = F.trim(col_of(c))
-    d = text_to_double(c)
-    exact = F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))
-    return F.coalesce(exact, F.when(double_fits_long(d) & d.between(-2.0**53, 2.0**53), d.cast("bigint")))
+    exact = F.when(t.rlike(NUMERIC_PATTERN), t.try_cast("decimal(38,18)"))
+    wide = F.when(t.rlike(r"^[+-]?\d+\z"), t.try_cast("bigint"))
+    return F.coalesce(wide, F.when(exact == F.floor(exact), exact.try_cast("bigint")))
 
 
 def parse_instant(c) -> Column:

@@ -31,7 +31,7 @@ CJK_RUN_PATTERN = rf"^[{_CJK}]+$"
 
 # Web links run from http:// or https:// to the next white space; e-mail addresses are a local
 # part of letters, digits and . _ % + - and a dotted domain ending in two or more letters.
-URL_OR_EMAIL_PATTERN = r"https?://\S+|[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
+URL_OR_EMAIL_PATTERN = r"https?://[^\s\x{0B}\x{85}\p{Z}]+|[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
 URL_TRAILING_PUNCTUATION = r"[.,);]+$"
 
 # Word parts: letter runs split where a lower-case letter meets an upper-case one, or digit runs.
@@ -314,7 +314,7 @@ def word_part_entries(c, catenate: bool = True) -> Column:
         joined = F.array(F.struct(F.array_join(letters, "").alias("term"), F.lit(0).alias("adv")))
         return F.when(
             F.size(letters) >= 2,
-            F.concat(F.slice(plain, 1, first), joined, F.slice(plain, first + 1, 1 << 20)),
+            F.concat(F.slice(plain, 1, first), joined, F.slice(plain, first + 1, F.size(plain))),
         ).otherwise(plain)
 
     return F.flatten(F.transform(toks, entries))
@@ -365,6 +365,18 @@ def shingle_runs(kept: Column, n: int = 3) -> Column:
     )
 
 
+def offset_values(tokens: DataFrame, keys: list[str] = KEYS, gap: int = 100) -> DataFrame:
+    """Move the tokens of a field's later values behind those of the earlier ones, ``gap`` positions apart.
+
+    No phrase can then span two values, and the field's distinct positions count all of them.
+    """
+    value = Window.partitionBy(*keys, "field", "value_idx")
+    spans = tokens.withColumn("_span", F.when(F.row_number().over(value.orderBy("pos")) == 1, F.max("pos").over(value) + 1 + gap))
+    earlier = Window.partitionBy(*keys, "field").orderBy("value_idx").rangeBetween(Window.unboundedPreceding, -1)
+    moved = F.col("pos") + F.coalesce(F.sum("_span").over(earlier), F.lit(0))
+    return spans.withColumn("pos", moved.cast("int")).drop("_span")
+
+
 def word_shingles(values: DataFrame, keys: list[str] = KEYS, n: int = 3) -> DataFrame:
     """Runs of ``n`` words as single terms at the first word's position."""
     kept = values.withColumn("_kept", shingle_words("value"))

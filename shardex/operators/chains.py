@@ -95,6 +95,8 @@ def analyze_corpus(corpus: DataFrame, field_types: dict[str, str], lists: Lists,
     for field, ftype in field_types.items():
         values = A.text_values(corpus, [field], keys)
         toks = analyze(values, ftype, lists, side, keys).select(*keys, "field", "value_idx", "pos", "term")
+        if corpus.schema[field].dataType.typeName() == "array":
+            toks = A.offset_values(toks, keys)
         out = toks if out is None else out.unionByName(toks)
     return out
 

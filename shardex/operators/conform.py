@@ -492,10 +492,12 @@ def reject_rows(conformed: DataFrame, on_error: str = "fail") -> tuple[DataFrame
 def assign_keys(df: DataFrame, key_cols: list[str] | None = None, key: str = KEY) -> DataFrame:
     """Add the required string key: from the given columns, else a SHA-256 of the row content.
 
-    The content is the row as JSON, columns in table order and nulls omitted, so identical
-    rows share a key; the 64-hex-digit digest can never equal a short source key.
+    The content is the row as JSON, columns in table order, nulls omitted and times in UTC to
+    the microsecond, so only identical rows share a key; the 64-hex-digit digest can never equal
+    a short source key.
     """
-    content = F.sha2(F.to_json(F.struct(*[quoted(c) for c in df.columns])), 256)
+    exact = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    content = F.sha2(F.to_json(F.struct(*[quoted(c) for c in df.columns]), exact), 256)
     if key_cols:
         if len(key_cols) == 1:
             given = quoted(key_cols[0]).cast("string")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shardex.functions.ranking import broadcast_if_small
 from shardex.functions.scalars import lower_simple
-from shardex.operators.analysis import std_array, text_values
+from shardex.operators.analysis import offset_values, std_array, text_values
 from shardex.operators.conform import dedup_by_key
 
 KEY = "id"
@@ -94,16 +94,17 @@ class SearchIndex:
     def from_corpus(cls, corpus: DataFrame, fields: list[str]) -> "SearchIndex":
         """Index text columns of a corpus with standard, lower-cased tokens.
 
-        Field lengths come from each value's token count, with no explode: standard tokens
-        take consecutive positions, so the distinct positions of a field are the longest value's
-        token count.
+        Field lengths come from each value's token count, with no explode: standard tokens take
+        consecutive positions, and those of a later value follow the earlier ones.
         """
         values = text_values(corpus, fields)
         tokens = standard_tokens(values)
+        if any(corpus.schema[f].dataType.typeName() == "array" for f in fields):
+            tokens = offset_values(tokens, [KEY])
         postings = build_postings(tokens)
         lengths = (
             values.groupBy("field", KEY)
-            .agg(F.max(F.size(std_array("value"))).cast("bigint").alias("dl"))
+            .agg(F.sum(F.size(std_array("value"))).cast("bigint").alias("dl"))
             .filter(F.col("dl") > 0)
         )
         return cls(postings, term_stats(postings), lengths, field_totals(lengths), tokens)

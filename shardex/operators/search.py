@@ -130,9 +130,8 @@ def match_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
     clauses = broadcast_if_small(clauses)
     hits = index.postings_for(clauses).select("field", "term", KEY).join(clauses, ["field", "term"])
     per_doc = hits.groupBy("query_id", KEY).agg(
-        F.count_distinct(F.when(F.col("clause") == "must", F.col("term"))).alias("n_must"),
-        F.count_distinct(F.when(F.col("clause") == "should", F.col("term"))).alias("n_should"),
-        F.count_distinct(F.when(F.col("clause") == "must_not", F.col("term"))).alias("n_not"),
+        # A document meets each term of a clause once, so counting needs no distinct.
+        *(F.count_if(F.col("clause") == c).alias(n) for c, n in (("must", "n_must"), ("should", "n_should"), ("must_not", "n_not"))),
     )
     need = req.select("query_id", "op", F.size("must").alias("want_must"), F.size("should").alias("want_should"))
     j = per_doc.join(need, "query_id")

@@ -65,7 +65,7 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the build the arguments select; return the manifest of the written index."""
     df = scan_parquet(spark, args.input)
     if args.infer:
-        key_col = args.key or ("id" if "id" in df.columns else None)
+        key_col = args.key or next((c for c in df.columns if c == "id" or c.endswith("_id")), None)
         t = J.build_inferred(df, args.output, key_col, 1, args.shards, args.limit)
     else:
         specs_path = args.field_specs or os.path.join(os.path.dirname(args.input.rstrip("/")), "field_specs.parquet")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardex.functions.scalars import shard_of
+from shardex.functions.scalars import quoted, shard_of
 from shardex.operators import analysis as A
 from shardex.operators.chains import Lists, analyze_corpus
 from shardex.operators.conform import (
@@ -122,7 +122,9 @@ def inferred_documents(
 ) -> tuple[DataFrame, list[FieldSpec]]:
     conformed, specs = conform_inferred(df, typed, tz)
     if key_col and key_col != KEY:
-        conformed = conformed.withColumnRenamed(key_col, KEY)
+        # A row without a key gets one from its content, so none is lost.
+        keyed = assign_keys(conformed, [key_col], "_key")
+        conformed = keyed.select(*[F.col("_key").alias(KEY) if c == key_col else quoted(c) for c in conformed.columns])
         specs = [FieldSpec(KEY, s.type, s.indexed, s.stored, s.multi_valued, True, True) if s.name == key_col else s for s in specs]
     elif KEY not in conformed.columns:
         conformed = assign_keys(conformed)

@@ -8,6 +8,8 @@ tables; jobs that write an index put it in a new folder under the session's shar
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +50,14 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table(spark, folder, name)
 
 
-def annotations_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Annotations with a key, one row per key: the latest by ``updated``."""
-    return IB.latest_documents(_t(spark, folder, "annotations"), ANN_KEY, "updated")
+def annotations_corpus(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
+    """Annotations with a key, one row per key: the latest by ``updated``.
+
+    Only the key, ``updated`` and ``columns`` are read.  All branches of a job must share one
+    corpus, since the columns also decide which of two equally new rows survives.
+    """
+    needed = dict.fromkeys([ANN_KEY, "updated", *columns])
+    return IB.latest_documents(_t(spark, folder, "annotations").select(*needed), ANN_KEY, "updated")
 
 
 def all_annotation_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +86,16 @@ def _string_columns(df: DataFrame) -> list[str]:
 
 
 def search_index(spark: SparkSession, folder: str, requests: DataFrame, corpus: DataFrame | None = None) -> IB.SearchIndex:
-    """An index of the text columns the requests name (column names only reach the driver)."""
-    corpus = corpus if corpus is not None else annotations_corpus(spark, folder)
-    names = _string_columns(corpus)
+    """An index of the text columns the requests name; ``corpus`` must hold them if it is given."""
+    fields = requested_fields(spark, folder, requests)
+    return IB.SearchIndex.from_corpus(corpus if corpus is not None else annotations_corpus(spark, folder, fields), fields)
+
+
+def requested_fields(spark: SparkSession, folder: str, requests: DataFrame) -> list[str]:
+    """The text columns of the annotations that the requests name (column names only reach the driver)."""
+    names = _string_columns(_t(spark, folder, "annotations"))
     wanted = [r["field"] for r in requests.filter(F.col("field").isin(names)).select("field").distinct().collect()]
-    return IB.SearchIndex.from_corpus(corpus, sorted(wanted) or names[:1])
+    return sorted(wanted) or names[:1]
 
 
 # ----------------------------------------------------------------------------- source, conformance
@@ -346,14 +358,15 @@ def _dynamic_text_types(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def analyze_corpus_index(spark: SparkSession, folder: str) -> DataFrame:
     """Index-side tokens of every text field of the annotations, by the field's type."""
-    return analyze_corpus(annotations_corpus(spark, folder), _dynamic_text_types(spark, folder), _lists(spark, folder))
+    types = _dynamic_text_types(spark, folder)
+    return analyze_corpus(annotations_corpus(spark, folder, types), types, _lists(spark, folder))
 
 
 # ----------------------------------------------------------------------------- index statistics
 
 
 def _main_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return IB.standard_tokens(A.text_values(annotations_corpus(spark, folder), SEARCH_FIELDS_MAIN))
+    return IB.standard_tokens(A.text_values(annotations_corpus(spark, folder, SEARCH_FIELDS_MAIN), SEARCH_FIELDS_MAIN))
 
 
 def build_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,23 +393,24 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facet_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return S.facet_counts(annotations_corpus(spark, folder), ["tags_ss", "gene_acc_s"], {"tags_ss"})
+    return S.facet_counts(annotations_corpus(spark, folder, ["tags_ss", "gene_acc_s"]), ["tags_ss", "gene_acc_s"], {"tags_ss"})
 
 
 def match_all(spark: SparkSession, folder: str) -> DataFrame:
-    return S.match_all(annotations_corpus(spark, folder), ["title_t", "gene_acc_s"], 0, 10)
+    return S.match_all(annotations_corpus(spark, folder, ["title_t", "gene_acc_s"]), ["title_t", "gene_acc_s"], 0, 10)
 
 
 def sort_missing_last(spark: SparkSession, folder: str) -> DataFrame:
-    return S.sort_missing_last(annotations_corpus(spark, folder), lower_simple("label_s_lower"), 20)
+    return S.sort_missing_last(annotations_corpus(spark, folder, ["label_s_lower"]), lower_simple("label_s_lower"), 20)
 
 
 def sort_random(spark: SparkSession, folder: str) -> DataFrame:
-    return S.sort_random(annotations_corpus(spark, folder), 42, 100)
+    return S.sort_random(annotations_corpus(spark, folder, []), 42, 100)
 
 
 def get_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    return S.get_by_key(annotations_corpus(spark, folder), _requests(spark, folder, "key"), ["title_t", "gene_acc_s", "body_txt_en"])
+    stored = ["title_t", "gene_acc_s", "body_txt_en"]
+    return S.get_by_key(annotations_corpus(spark, folder, stored), _requests(spark, folder, "key"), stored)
 
 
 def match_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,7 +426,7 @@ def rank_bm25(spark: SparkSession, folder: str) -> DataFrame:
 def filtered_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked search limited to documents seen from 2020 up to (not including) 2023."""
     req = _requests(spark, folder, "bm25")
-    corpus = annotations_corpus(spark, folder)
+    corpus = annotations_corpus(spark, folder, [*requested_fields(spark, folder, req), "seen_dt"])
     seen = F.unix_micros(parse_instant("seen_dt"))
     start, end = parse_instant(F.lit("2020-01-01T00:00:00Z")), parse_instant(F.lit("2023-01-01T00:00:00Z"))
     allowed = corpus.filter((seen >= F.unix_micros(start)) & (seen < F.unix_micros(end))).select(ANN_KEY)
@@ -433,7 +447,7 @@ def rank_bm25_analyzed(spark: SparkSession, folder: str) -> DataFrame:
     if not fields:
         return spark.createDataFrame([], "query_id bigint, rank int, id string, score double")
     lists = _lists(spark, folder)
-    corpus = annotations_corpus(spark, folder)
+    corpus = annotations_corpus(spark, folder, fields)
     # The analysed tokens and query terms feed postings, statistics and lengths; each is
     # materialized once in the shared checkpoint folder so the chains run a single time.
     ensure_checkpoint_dir(spark)
@@ -450,7 +464,7 @@ def rank_bm25_analyzed(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_multi_field(spark: SparkSession, folder: str) -> DataFrame:
     req = _requests(spark, folder, "bm25")
-    index = IB.SearchIndex.from_corpus(annotations_corpus(spark, folder), ["title_t", "body_txt_en"])
+    index = IB.SearchIndex.from_corpus(annotations_corpus(spark, folder, SEARCH_FIELDS_MAIN), SEARCH_FIELDS_MAIN)
     return S.rank_multi_field(index, req, {"title_t": 2.0, "body_txt_en": 1.0}, 0.0)
 
 
@@ -461,12 +475,12 @@ def match_phrase(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_with_facets(spark: SparkSession, folder: str) -> DataFrame:
     req = _requests(spark, folder, "bm25")
-    corpus = annotations_corpus(spark, folder)
+    corpus = annotations_corpus(spark, folder, [*requested_fields(spark, folder, req), "tags_ss"])
     return S.search_with_facets(search_index(spark, folder, req, corpus), corpus, req, "tags_ss", 10)
 
 
 def filter_range(spark: SparkSession, folder: str) -> DataFrame:
-    corpus = annotations_corpus(spark, folder)
+    corpus = annotations_corpus(spark, folder, RANGE_FIELDS)
     req = _t(spark, folder, "range_requests")
     out = None
     for field, (parser, is_array) in RANGE_FIELDS.items():
@@ -481,7 +495,7 @@ def filter_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggest_prefix(spark: SparkSession, folder: str) -> DataFrame:
     req = _requests(spark, folder, "prefix").filter(F.col("field") == "title_t")
-    return S.suggest_prefix(annotations_corpus(spark, folder), req, "title_t")
+    return S.suggest_prefix(annotations_corpus(spark, folder, ["title_t"]), req, "title_t")
 
 
 def match_wildcard(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,12 +505,12 @@ def match_wildcard(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_path_below(spark: SparkSession, folder: str) -> DataFrame:
     req = _requests(spark, folder, "path_below").filter(F.col("field") == "path_descendent_path")
-    return S.match_path_below(annotations_corpus(spark, folder), req, "path_descendent_path")
+    return S.match_path_below(annotations_corpus(spark, folder, ["path_descendent_path"]), req, "path_descendent_path")
 
 
 def match_path_above(spark: SparkSession, folder: str) -> DataFrame:
     req = _requests(spark, folder, "path_above").filter(F.col("field") == "path_descendent_path")
-    return S.match_path_above(annotations_corpus(spark, folder), req, "path_descendent_path")
+    return S.match_path_above(annotations_corpus(spark, folder, ["path_descendent_path"]), req, "path_descendent_path")
 
 
 # ----------------------------------------------------------------------------- places and money
@@ -504,22 +518,22 @@ def match_path_above(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_distance(spark: SparkSession, folder: str) -> DataFrame:
     req = _t(spark, folder, "area_requests").filter(F.col("kind") == "radius")
-    return G.geo_distance(annotations_corpus(spark, folder), req, POINT_FIELDS)
+    return G.geo_distance(annotations_corpus(spark, folder, POINT_FIELDS), req, POINT_FIELDS)
 
 
 def nearest_sites(spark: SparkSession, folder: str) -> DataFrame:
     req = _t(spark, folder, "area_requests").filter(F.col("kind") == "radius")
-    return G.nearest_sites(annotations_corpus(spark, folder), req, POINT_FIELDS, 10)
+    return G.nearest_sites(annotations_corpus(spark, folder, POINT_FIELDS), req, POINT_FIELDS, 10)
 
 
 def geo_grid_join(spark: SparkSession, folder: str) -> DataFrame:
     req = _t(spark, folder, "area_requests").filter((F.col("kind") == "box") & (F.col("field") == "site_p"))
-    return G.geo_grid_join(annotations_corpus(spark, folder), req, {"site_p": False})
+    return G.geo_grid_join(annotations_corpus(spark, folder, ["site_p"]), req, {"site_p": False})
 
 
 def point_range(spark: SparkSession, folder: str) -> DataFrame:
     req = _t(spark, folder, "area_requests").filter(F.col("kind") == "planar_box")
-    return G.point_range(annotations_corpus(spark, folder), req, "grid_point")
+    return G.point_range(annotations_corpus(spark, folder, ["grid_point"]), req, "grid_point")
 
 
 def convert_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,7 +542,7 @@ def convert_currency(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_range_search(spark: SparkSession, folder: str) -> DataFrame:
     return G.price_range_search(
-        annotations_corpus(spark, folder), _t(spark, folder, "range_requests"), _t(spark, folder, "exchange_rates"), "price_c", 10
+        annotations_corpus(spark, folder, ["price_c"]), _t(spark, folder, "range_requests"), _t(spark, folder, "exchange_rates"), "price_c", 10
     )
 
 

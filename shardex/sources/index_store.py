@@ -53,10 +53,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the table at ``path``; an empty one is left with a file that holds its schema."""
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+    if not partition_by:
+        w.parquet(path)
+        return
+    w.partitionBy(partition_by).parquet(path)
+    fs, p = _fs_path(df.sparkSession, path)
+    if not any(f.isDirectory() for f in fs.listStatus(p)):
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+
+
+def _sorted(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows in the order of ``columns`` over as many tasks as their volume needs."""
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
 def write_index(tables: IndexTables, path: str) -> None:
@@ -87,9 +97,11 @@ def write_documents(docs: DataFrame, path: str, key: str) -> DataFrame:
 
 
 def write_postings(postings: DataFrame, path: str) -> DataFrame:
-    """Write the postings, range-partitioned by (field, term), and return them as read back."""
-    ordered = postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
-    _write(ordered, f"{path}/postings", "field")
+    """Write the postings and return them as read back.
+
+    They are range-partitioned by (field, term, document), so a very common term spreads over tasks.
+    """
+    _write(_sorted(postings, "field", "term", "id"), f"{path}/postings", "field")
     return postings.sparkSession.read.parquet(f"{path}/postings")
 
 
@@ -98,9 +110,12 @@ def write_derived(tables: IndexTables, path: str, postings_written: bool = False
     if not postings_written:
         write_postings(tables.postings, path)
     _write(tables.terms.orderBy("field", "term"), f"{path}/terms")
-    _write(tables.lengths.repartition("field").sortWithinPartitions("field", "id"), f"{path}/lengths", "field")
+    _write(_sorted(tables.lengths, "field", "id"), f"{path}/lengths", "field")
+    spark, quarantine = tables.docs.sparkSession, f"{path}/quarantine"
     if tables.quarantine is not None:
-        _write(tables.quarantine, f"{path}/quarantine")
+        _write(tables.quarantine, quarantine)
+    elif path_exists(spark, f"{quarantine}/_SUCCESS"):  # of an earlier build
+        _write(spark.createDataFrame([], spark.read.parquet(quarantine).schema), quarantine)
     _write(tables.fields.coalesce(1), f"{path}/{MARKER}")
 
 
@@ -146,7 +161,8 @@ def compact_index(spark: SparkSession, src: str, dst: str, key: str = "id", file
     """Rewrite an index into at most ``files_per_shard`` sorted files per shard, at a new path.
 
     Every row is kept as it is.  Hash-partitioning on (shard, file bucket) puts each bucket of a
-    shard in one task, so each shard folder gets exactly that many files.
+    shard in one task, so each shard folder gets exactly that many files.  The other tables are
+    sorted over as many tasks as their volume needs.
     """
     s, d = src.rstrip("/"), dst.rstrip("/")
     if d == s or d.startswith(s + "/") or s.startswith(d + "/"):
@@ -155,13 +171,11 @@ def compact_index(spark: SparkSession, src: str, dst: str, key: str = "id", file
     bucket = F.pmod(F.xxhash64(key), F.lit(files_per_shard))
     docs = t.docs.repartition(F.col("shard"), bucket).sortWithinPartitions("shard", key)
     _write(docs, f"{d}/docs", "shard")
-    post_bucket = F.pmod(F.xxhash64("term"), F.lit(files_per_shard))
-    postings = t.postings.repartition(F.col("field"), post_bucket).sortWithinPartitions("field", "term", "id")
-    _write(postings, f"{d}/postings", "field")
-    _write(t.terms.repartition(1).sortWithinPartitions("field", "term"), f"{d}/terms")
-    _write(t.lengths.repartition("field").sortWithinPartitions("field", "id"), f"{d}/lengths", "field")
+    _write(_sorted(t.postings, "field", "term", "id"), f"{d}/postings", "field")
+    _write(_sorted(t.terms, "field", "term"), f"{d}/terms")
+    _write(_sorted(t.lengths, "field", "id"), f"{d}/lengths", "field")
     if t.quarantine is not None:
-        _write(t.quarantine.repartition(1), f"{d}/quarantine")
+        _write(_sorted(t.quarantine, *t.quarantine.columns[:1]), f"{d}/quarantine")
     _write(t.fields.coalesce(1), f"{d}/{MARKER}")
 
 
