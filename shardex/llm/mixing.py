@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from shardex.session import ensure_checkpoint_dir
 
-DOCS_PER_GROUP = 50_000
+DOCS_PER_GROUP = 5_000
 UNIT = 1 << 20  # sums of rates are taken in this fraction of a word
 TURNS = 60
 
