@@ -33,7 +33,7 @@ def capped_shares(sizes: Sequence[int], weights: Sequence[float], times: float)
         unit = left / sum(weights[i] for i in free)
         over = sorted(i for i in free if unit * weights[i] > times * sizes[i])
         for i in over or sorted(free):
-            target[i] = times * sizes[i] if over else unit * weights[i]
+            target[i] = float(times * sizes[i]) if over else unit * weights[i]
         if not over:
             break
         left -= sum(target[i] for i in over)
