@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shardex.llm.quality_rules import Rule, _meets, condition, sample_statistics
 from shardex.llm.statistics import text_statistics
-from shardex.llm.texts import held_out
+from shardex.llm.texts import held_out, log_odds
 
 PER_CLASS = 4000
 TREES = 40
@@ -90,10 +90,9 @@ def score_quality(
     ones, and from the share of each class among all other labels.  If one class is missing, every
     text gets that share.  Null and empty texts are scored by their counts of 0.
     """
-    counts = {r.quality: r["count"] for r in labels.filter(~held_out(doc_id) & F.col("quality").isin(0, 1)).groupBy("quality").count().collect()}
-    odds = np.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5))
+    odds = log_odds(labels, "quality", doc_id)
     x, y = sample_statistics(docs, labels, "quality", per_class, doc_id, text)
-    score = 1 / (1 + F.exp(F.lit(-float(odds))))
+    score = 1 / (1 + F.exp(F.lit(-odds)))
     if len(set(y.tolist())) == 2:
         rules = candidate_rules(x, y)
         weights, intercept = lasso_logistic(np.stack([_meets(x, r) for r in rules], 1).astype(float), y, PENALTY)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -48,6 +49,13 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def log_odds(labels: DataFrame, label: str, doc_id: str) -> float:
+    """Natural logarithm of label 1 against label 0 among all documents that are not held out."""
+    known = labels.filter(~held_out(doc_id) & F.col(label).isin(0, 1)).groupBy(F.col(label).cast("int").alias("label")).count()
+    counts = {r["label"]: r["count"] for r in known.collect()}
+    return math.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, doc_id: str, text: str, per_class: int) -> DataFrame:
     """Texts with a 0/1 label to learn from: at most ``per_class`` labelled ids of each class.
 

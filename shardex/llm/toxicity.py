@@ -17,14 +17,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardex.llm.texts import TextWork, held_out, labelled_sample, map_texts
+from shardex.llm.texts import TextWork, held_out, labelled_sample, log_odds, map_texts
 
 PER_CLASS = 1000
 WINDOW, STEP = 32, 24
 WORD_ROWS, PIECE_ROWS = 1 << 15, 1 << 13
 WIDTH, STATES = 16, 8
 BATCH = 512
-ROUNDS = (100, 50, 50)  # batches before and after each choice of toxic windows
+ROUNDS = (200, 50, 50)  # batches before and after each choice of toxic windows
 REMEMBERED_WORDS = 400_000
 
 _BLANKS = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
@@ -278,7 +278,10 @@ def score_toxicity(
     if len(set(toxic.tolist())) < 2:
         scored = rows.select("doc_id", F.lit(float(toxic[0]) if few else 0.0).alias("score"))
     else:
-        model = docs.sparkSession.sparkContext.broadcast(train([r.text.encode() for r in few], toxic))
+        trained = train([r.text.encode() for r in few], toxic)
+        # The sample holds more toxic texts than the labels do; the scores allow for that.
+        trained.shift += log_odds(labels, "toxic", doc_id) - float(np.log(toxic.mean() / (1 - toxic.mean())))
+        model = docs.sparkSession.sparkContext.broadcast(trained)
 
         def start() -> TextWork:
             score = model.value.scorer()
