@@ -337,6 +337,18 @@ def split_word_parts(values: DataFrame, keys: list[str] = KEYS, catenate: bool =
     return ex.select(*keys, "field", "value_idx", pos.cast("int").alias("pos"), F.col("_x.term").alias("term"))
 
 
+def join_word_parts(values: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """White-space tokens without punctuation, so that ``Wi-Fi`` and ``WiFi`` agree.
+
+    Letters around punctuation join into one term; digits between letters are a term of their own.
+    """
+    def runs(t: Column) -> Column:
+        bare = F.regexp_replace(F.regexp_replace(t, POSSESSIVE_PATTERN, ""), r"[^\p{L}\p{M}\p{N}]+", "")
+        return F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
+
+    return _explode_positions(values, F.flatten(F.transform(ws_array("value"), runs)), keys)
+
+
 # ----------------------------------------------------------------------------- shingles, offsets
 
 

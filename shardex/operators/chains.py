@@ -53,6 +53,12 @@ def analyze(values: DataFrame, field_type: str, lists: Lists, side: str = "index
         return A.cjk_bigrams(values.withColumn("value", A.fold_width("value")), keys)
     if t == "text_th":
         return _lower(A.tokenize_thai(values, keys))
+    if t == "text_ngram":
+        tokens = A.dedup_tokens(_lower(A.tokenize_whitespace(values, keys)), keys)
+        return tokens if query else A.expand_synonyms(A.edge_ngrams(tokens), lists.synonym_rules, keys)
+    if t == "text_en_splitting_tight":
+        joined = A.remove_stopwords(A.join_word_parts(values, keys), lists.words("stop_en"))
+        return A.dedup_tokens(stem_tokens(_lower(joined), "plural"), keys)
     if t == "text_en_splitting":
         parts = A.split_word_parts(values, keys, catenate=not query)
         parts = A.remove_stopwords(parts, lists.words("stop_en"))
@@ -91,11 +97,15 @@ def analyze(values: DataFrame, field_type: str, lists: Lists, side: str = "index
 
 def analyze_corpus(corpus: DataFrame, field_types: dict[str, str], lists: Lists, side: str = "index", keys: list[str] = KEYS) -> DataFrame:
     """Run every text field through its type's chain and stack the tokens of all fields."""
-    out = None
+    # Fields that share a chain and a shape go through it together, in one pass over the corpus.
+    alike: dict[tuple[str, bool], list[str]] = {}
     for field, ftype in field_types.items():
-        values = A.text_values(corpus, [field], keys)
+        alike.setdefault((ftype, corpus.schema[field].dataType.typeName() == "array"), []).append(field)
+    out = None
+    for (ftype, several), fields in alike.items():
+        values = A.text_values(corpus, fields, keys)
         toks = analyze(values, ftype, lists, side, keys).select(*keys, "field", "value_idx", "pos", "term")
-        if corpus.schema[field].dataType.typeName() == "array":
+        if several:
             toks = A.offset_values(toks, keys)
         out = toks if out is None else out.unionByName(toks)
     return out

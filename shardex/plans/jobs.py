@@ -6,11 +6,11 @@ it wrote, so all tables describe the same surviving versions; ``fields`` goes la
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardex.functions.scalars import quoted, shard_of
+from shardex.functions.scalars import quoted, row_text, shard_of
 from shardex.operators import analysis as A
 from shardex.operators.chains import Lists, analyze_corpus
 from shardex.operators.conform import (
@@ -43,7 +43,9 @@ def keyword_tokens(docs: DataFrame, specs: list[FieldSpec], key: str) -> DataFra
     fields = [s.name for s in specs if s.indexed and s.item_type == "string" and s.name in docs.columns]
     values = A.text_values(docs.withColumnRenamed(key, KEY) if key != KEY else docs, [f if f != key else KEY for f in fields])
     values = values.withColumn("field", F.when(F.col("field") == KEY, F.lit(key)).otherwise(F.col("field")))
-    return A.tokenize_keyword(values)
+    tokens = A.tokenize_keyword(values)
+    several = any(docs.schema[f].dataType.typeName() == "array" for f in fields)
+    return A.offset_values(tokens, [KEY]) if several else tokens
 
 
 def declared_documents(
@@ -183,7 +185,46 @@ def build_dynamic(
     def tokens_of(written: DataFrame) -> DataFrame:
         return analyze_corpus(written, analysed, lists)
 
-    return write_from_docs(spark, docs, specs, KEY, path, None, tokens_of)
+    without_key = annotations.filter(F.col(KEY).isNull()).select(
+        F.col(KEY), F.array(F.lit("missing_required")).alias("errors"), row_text(annotations.columns).alias("row_text")
+    )
+    return write_from_docs(spark, docs, specs, KEY, path, without_key, tokens_of)
+
+
+GENE_FIELDS = [
+    FieldSpec(KEY, "string", True, True, False, True, True), FieldSpec("symbol", "string"), FieldSpec("n_records", "plong"),
+    FieldSpec("procedures", "strings", multi_valued=True), FieldSpec("centres", "strings", multi_valued=True), FieldSpec("last_loaded", "pdate"),
+    FieldSpec("n_annotations", "plong"), FieldSpec("tags", "strings", multi_valued=True),
+]
+
+
+def gene_documents(genes: DataFrame, records: DataFrame, annotations: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """One document for each gene: what was measured, where and when, and its annotation tags.
+
+    Both large tables are summed by gene before they meet the genes; sets are sorted, and an empty one is null.
+    """
+    def values(c: str) -> Column:
+        found = F.sort_array(F.collect_set(c))
+        return F.when(F.size(found) > 0, found)
+
+    measured = records.groupBy(F.col("gene_acc").alias(KEY)).agg(
+        F.count_distinct("doc_id").alias("n_records"), values("procedure_code").alias("procedures"), values("centre").alias("centres"),
+        F.date_trunc("MILLISECOND", F.max("loaded_at")).alias("last_loaded"),
+    )
+    tagged = annotations.select(F.col("gene_acc_s").alias(KEY), F.col("id").alias("_note"), F.explode_outer("tags_ss").alias("_tag")).groupBy(KEY).agg(
+        F.count_distinct("_note").alias("n_annotations"), values("_tag").alias("tags")
+    )
+    known = genes.filter(F.col("gene_id").isNotNull()).select(F.col("gene_id").alias(KEY), "symbol").dropDuplicates([KEY])
+    return known.join(measured, KEY, "left").join(tagged, KEY, "left").fillna(0, ["n_records", "n_annotations"]).select(
+        *[f.name for f in GENE_FIELDS], shard_of(KEY, shards).alias("shard")
+    )
+
+
+def build_genes(genes: DataFrame, records: DataFrame, annotations: DataFrame, path: str, shards: int = DEFAULT_SHARDS) -> IndexTables:
+    """Write the gene documents as an index; records of an unknown gene go to its quarantine."""
+    unknown = records.filter(F.col("gene_acc").isNotNull()).join(genes.select(F.col("gene_id").alias("gene_acc")), "gene_acc", "left_anti")
+    rejected = unknown.select("doc_id", F.array(F.lit("unknown_gene")).alias("errors"), row_text(records.columns).alias("row_text"))
+    return write_from_docs(genes.sparkSession, gene_documents(genes, records, annotations, shards), GENE_FIELDS, KEY, path, rejected)
 
 
 def merge_documents(*docs: DataFrame, key: str) -> DataFrame:

@@ -584,6 +584,22 @@ def build_dynamic_index(spark: SparkSession, folder: str) -> DataFrame:
     return IS.table_counts(spark, path)
 
 
+def build_gene_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One searchable document for each gene, from its measurements and annotations."""
+    tables = (_t(spark, folder, n) for n in ("gene_profiles", "stat_records", "annotations"))
+    docs = J.build_genes(*tables, work_path(spark, "gene-index")).docs
+    return docs.select(*[f.name for f in J.GENE_FIELDS], F.col("shard").cast("int"))
+
+
+def build_suggest_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each beginning of a title word, or a synonym of it, comes out for a document."""
+    values = A.text_values(annotations_corpus(spark, folder, ["title_t"]), ["title_t"])
+    counts = analyze(values, "text_ngram", _lists(spark, folder)).groupBy("term", ANN_KEY).agg(F.count("*").alias("tf"))
+    path = work_path(spark, "suggest-index")
+    counts.repartitionByRange("term", ANN_KEY).sortWithinPartitions("term", ANN_KEY).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_index(spark: SparkSession, folder: str) -> DataFrame:
     path, _ = _declared_build(spark, folder, "written-index")
     return IS.table_counts(spark, path)
