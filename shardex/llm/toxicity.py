@@ -24,7 +24,8 @@ WINDOW, STEP = 32, 24
 WORD_ROWS, PIECE_ROWS = 1 << 15, 1 << 13
 WIDTH, STATES = 16, 8
 BATCH = 512
-ROUNDS = (200, 50, 50)  # batches before and after each choice of toxic windows
+PASSES, FIRST_BATCHES = 6, (100, 200)  # over all windows before the first choice of toxic ones, and its limits in batches
+NEXT_BATCHES = (50, 50)  # after each choice
 REMEMBERED_WORDS = 400_000
 
 _BLANKS = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
@@ -199,7 +200,7 @@ class ToxicityModel:
         return score
 
 
-def train(texts: list[bytes], toxic: np.ndarray, rounds: tuple[int, ...] = ROUNDS, seed: int = 0) -> ToxicityModel:
+def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit the network and the logistic scale of document scores to whole labelled texts of both classes."""
     rng, p = np.random.default_rng(seed), _start(seed)
     number = Numbers()
@@ -217,7 +218,9 @@ def train(texts: list[bytes], toxic: np.ndarray, rounds: tuple[int, ...] = ROUND
         vectors = np.concatenate([parts.vectors(p["table"]), filler]) if parts else filler
         return _scores(p, windows[chosen], vectors)
 
-    for stage, batches in enumerate(rounds):
+    # More passes over a small sample would only learn its innocent words by heart.
+    opening = min(max(PASSES * len(windows) // BATCH, FIRST_BATCHES[0]), FIRST_BATCHES[1])
+    for stage, batches in enumerate((opening, *NEXT_BATCHES)):
         if stage:  # of toxic texts, only the windows that look toxic, the highest one in any case
             all_ = np.nonzero(label)[0]
             score = np.full(len(windows), -np.inf, np.float32)
