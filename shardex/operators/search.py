@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardex.functions.intervals import bucket_of, buckets_between, range_cuts
 from shardex.functions.ranking import broadcast_if_small, global_rank, is_small, top_k
 from shardex.functions.scalars import lower_simple
 from shardex.operators.analysis import path_prefixes, std_array, ws_array
@@ -20,6 +21,7 @@ from shardex.operators.index_build import KEY, SearchIndex
 K1 = 1.2
 B = 0.75
 DEFAULT_K = 10
+ANCHOR = 3  # characters of a wildcard pattern that its terms are looked up by
 
 
 def query_terms(requests: DataFrame, text_col: str = "text", field_col: str | None = "field") -> DataFrame:
@@ -253,14 +255,23 @@ def match_wildcard(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Documents holding a term that fits a wildcard pattern; ``n_terms`` distinct matching terms.
 
     Patterns are matched against the term dictionary (one row per distinct term), not the
-    postings, and only matching terms are joined to the postings.
+    postings, and only matching terms are joined to the postings.  A pattern meets only the terms
+    that share its fixed beginning or, failing that, its fixed ending (``ANCHOR`` characters at
+    most); one that starts and ends with a wildcard has to meet its field's whole dictionary.
     """
-    pats = requests.select("query_id", "field", wildcard_to_like(lower_simple("text")).alias("pattern")).filter(
-        F.col("pattern").isNotNull()
+    text = lower_simple("text")
+    head, tail = F.regexp_extract(text, r"\A[^*?]*", 0), F.regexp_extract(text, r"[^*?]*\z", 0)
+    anchor = F.when(head != "", F.concat(F.lit("^"), F.substring(head, 1, ANCHOR))).otherwise(
+        F.concat(F.lit("$"), F.right(tail, F.lit(ANCHOR)))
     )
-    terms = index.terms.select("field", "term")
-    matched = terms.join(broadcast_if_small(pats), (terms["field"] == pats["field"]) & F.expr("term like pattern"))
-    matched = matched.select("query_id", terms["field"].alias("field"), "term")
+    pats = requests.filter(F.col("text").isNotNull()).select("query_id", "field", wildcard_to_like(text).alias("pattern"), anchor.alias("anchor"))
+    sizes = [F.lit(n) for n in range(ANCHOR + 1)]
+    anchors = F.array_distinct(F.array(
+        *(F.concat(F.lit("^"), F.left("term", n)) for n in sizes[1:]), *(F.concat(F.lit("$"), F.right("term", n)) for n in sizes)
+    ))
+    terms = index.terms.select("field", "term", F.explode(anchors).alias("anchor"))
+    matched = terms.join(broadcast_if_small(pats), ["field", "anchor"]).filter(F.expr("term like pattern"))
+    matched = matched.select("query_id", "field", "term")
     hits = index.postings.select("field", "term", KEY).join(matched, ["field", "term"])
     return hits.groupBy("query_id", KEY).agg(F.count_distinct("term").alias("n_terms"))
 
@@ -284,8 +295,8 @@ def filter_range(
 ) -> DataFrame:
     """Documents whose value (or any array item) lies in a request's range, open or closed ends.
 
-    Null and NaN values never match; a request with lo > hi matches nothing.  The request
-    side is small and broadcast (size checked) into a range join.
+    Null and NaN values never match; a request with lo > hi matches nothing.  Values and ranges
+    meet through buckets, so no request is compared with values far outside its range.
     """
     req = requests.filter(F.col("field") == field).select(
         "request_id",
@@ -306,5 +317,7 @@ def filter_range(
     v = F.col("_v")
     lo_ok = F.col("_lo_open") | F.when(F.col("lo_inclusive"), v >= F.col("_lo")).otherwise(v > F.col("_lo"))
     hi_ok = F.col("_hi_open") | F.when(F.col("hi_inclusive"), v <= F.col("_hi")).otherwise(v < F.col("_hi"))
-    j = docs.join(broadcast_if_small(req), lo_ok & hi_ok)
+    cuts = range_cuts(req, ["_lo", "_hi"])
+    wanted = req.withColumn("_bucket", F.explode(buckets_between(F.col("_lo"), F.col("_hi"), cuts)))
+    j = docs.withColumn("_bucket", bucket_of(v, cuts)).join(broadcast_if_small(wanted), "_bucket").filter(lo_ok & hi_ok)
     return j.select("request_id", KEY).distinct()
