@@ -224,27 +224,45 @@ def sort_random(corpus: DataFrame, seed: int = 42, k: int = 100) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), KEY)
 
 
-def suggest_prefix(corpus: DataFrame, requests: DataFrame, field: str, default_k: int = DEFAULT_K, max_len: int = 100) -> DataFrame:
-    """Documents whose field has a word starting with the typed prefix, most matching words first.
+def match_prefix(corpus: DataFrame, requests: DataFrame, field: str, max_len: int = 100) -> DataFrame:
+    """Every document whose field has words starting with the typed prefix, and how many.
 
     Words are white-space tokens, lower-cased; their prefixes (up to ``max_len`` characters)
     are joined to the requested prefixes, filtered before counting.
     """
-    req = requests.select("query_id", F.lower(F.trim("text")).alias("prefix"), "k").filter(
-        F.col("prefix").isNotNull() & (F.col("prefix") != "")
-    )
+    req = requests.select("query_id", F.lower(F.trim("text")).alias("prefix")).filter(F.col("prefix").isNotNull() & (F.col("prefix") != ""))
     wanted = broadcast_if_small(req.select("prefix").distinct())
     words = corpus.select(KEY, F.explode(ws_array(F.col(f"`{field}`"))).alias("word")).withColumn("word", lower_simple("word"))
     n = F.length("word")
     grams = words.select(KEY, F.explode(F.when(n >= 1, F.sequence(F.lit(1), F.least(n, F.lit(max_len))))).alias("L"), "word")
     grams = grams.select(KEY, F.substring("word", F.lit(1), F.col("L")).alias("prefix")).join(wanted, "prefix", "left_semi")
     counts = grams.groupBy("prefix", KEY).agg(F.count(F.lit(1)).alias("n_words"))
-    j = counts.join(broadcast_if_small(req), "prefix")
-    ranked = top_k(j, ["query_id"], [F.desc("n_words"), F.asc(KEY)], max_k(req, default_k))
+    return counts.join(broadcast_if_small(req), "prefix").select("query_id", KEY, "n_words")
+
+
+def suggest_prefix(corpus: DataFrame, requests: DataFrame, field: str, default_k: int = DEFAULT_K, max_len: int = 100) -> DataFrame:
+    """The first ``k`` documents for each typed prefix, most matching words first."""
+    found = match_prefix(corpus, requests, field, max_len).join(broadcast_if_small(requests.select("query_id", "k")), "query_id")
+    ranked = top_k(found, ["query_id"], [F.desc("n_words"), F.asc(KEY)], max_k(requests, default_k))
     ranked = ranked.filter(F.col("rank") <= F.coalesce(F.col("k"), F.lit(default_k)))
     return ranked.select("query_id", F.col("rank").cast("int"), KEY, "n_words")
 
 
+def match_any_term(index: SearchIndex, requests: DataFrame) -> DataFrame:
+    """Every document that holds at least one word of the request text: what a ranked search can return."""
+    terms = broadcast_if_small(query_terms(requests).select("query_id", "field", "term").distinct())
+    return index.postings_for(terms).select("field", "term", KEY).join(terms, ["field", "term"]).select("query_id", KEY).distinct()
+
+
+def count_found(requests: DataFrame, *hits: DataFrame) -> DataFrame:
+    """How many documents each request found, 0 included; ``hits`` hold each pair of request and document once."""
+    found = hits[0].select("query_id", KEY)
+    for more in hits[1:]:
+        found = found.unionByName(more.select("query_id", KEY))
+    counts = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_found"))
+    return requests.select("query_id", "kind").join(counts, "query_id", "left").select("query_id", "kind", F.coalesce("n_found", F.lit(0)).cast("bigint").alias("n_found"))
+
+
 def wildcard_to_like(c: Column) -> Column:
     """``*`` and ``?`` to LIKE's ``%`` and ``_``, every other character literal."""
     escaped = F.regexp_replace(F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), "%", r"\\%"), "_", r"\\_")

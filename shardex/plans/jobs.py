@@ -32,8 +32,8 @@ from shardex.operators.conform import (
     spark_type,
 )
 from shardex.operators.index_build import build_postings, lengths_from_postings, term_stats
-from shardex.session import session_tz
-from shardex.sources.index_store import IndexTables, read_index, write_derived, write_documents, write_postings
+from shardex.session import ensure_checkpoint_dir, session_tz
+from shardex.sources.index_store import IndexTables, export_documents, read_index, write_derived, write_documents, write_postings
 
 DEFAULT_SHARDS = 100
 
@@ -58,7 +58,11 @@ def declared_documents(
     """
     spark = df.sparkSession
     key = key_field(specs).name
-    conformed = conform_declared(limit_rows(df, limit), specs, session_tz(spark))
+    if limit > 0:
+        # Documents and rejects must come from the same rows, so the small selection is kept.
+        ensure_checkpoint_dir(spark)
+        df = limit_rows(df, limit).checkpoint()
+    conformed = conform_declared(df, specs, session_tz(spark))
     good, rejects = reject_rows(conformed, on_error)
     latest = dedup_by_key(good, key, order_by)
     cols = []
@@ -227,6 +231,62 @@ def build_genes(genes: DataFrame, records: DataFrame, annotations: DataFrame, pa
     return write_from_docs(genes.sparkSession, gene_documents(genes, records, annotations, shards), GENE_FIELDS, KEY, path, rejected)
 
 
+class UnaccountedRows(RuntimeError):
+    """Raised when a written index does not hold what its source rows lead to."""
+
+
+def reconcile(df: DataFrame, specs: list[FieldSpec], built: IndexTables, batch: str = "batch_seq") -> DataFrame:
+    """What became of every source row, by load batch: rejected, superseded or indexed.
+
+    The fates follow from the rows alone and are then checked against the written documents and
+    quarantine.  A key's newest batch is indexed once; its other rows are superseded.
+    """
+    conformed = conform_declared(df, specs, session_tz(df.sparkSession))
+    rejected = F.size("_errors") > 0
+    # One row for each key and batch, so that repeated rows are counted before the keys are compared.
+    per_key = conformed.groupBy(quoted(built.key).alias("_key"), F.col(batch).cast("bigint").alias(batch)).agg(
+        F.count(F.lit(1)).alias("n_read"), F.count_if(rejected).alias("n_rejected")
+    )
+    fit = F.col("n_read") > F.col("n_rejected")
+    newest = per_key.filter(fit).groupBy("_key").agg(F.max(batch).alias(batch)).groupBy(batch).agg(F.count(F.lit(1)).alias("n_indexed"))
+    totals = per_key.groupBy(batch).agg(F.sum("n_read").alias("n_read"), F.sum("n_rejected").alias("n_rejected"))
+    fates = totals.join(newest, batch, "left").fillna(0, ["n_indexed"]).select(
+        batch, "n_read", "n_rejected", (F.col("n_read") - F.col("n_rejected") - F.col("n_indexed")).alias("n_superseded"), "n_indexed"
+    )
+    ensure_checkpoint_dir(df.sparkSession)
+    fates = fates.checkpoint()
+    written = built.docs.groupBy(F.col(VERSION).alias(batch)).agg(F.count(F.lit(1)).alias("_docs"))
+    differ = fates.join(written, batch, "full").filter(F.coalesce("n_indexed", F.lit(0)) != F.coalesce("_docs", F.lit(0)))
+    n_rejected = fates.agg(F.coalesce(F.sum("n_rejected"), F.lit(0))).first()[0]
+    quarantined = built.quarantine.count() if built.quarantine is not None else 0
+    if n_rejected != quarantined or not differ.isEmpty():
+        raise UnaccountedRows(f"{n_rejected} rows rejected, {quarantined} in quarantine; batches that differ: {differ.count()}")
+    return fates
+
+
+def index_delta(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Keys whose document was added, deleted or updated between two builds, with both versions."""
+    before, after = (d.select(key, F.col(VERSION).alias(v)) for d, v in ((old, "old_version"), (new, "new_version")))
+    action = (
+        F.when(F.col("old_version").isNull(), "add").when(F.col("new_version").isNull(), "delete")
+        .when(F.col("old_version") != F.col("new_version"), "update")
+    )
+    return before.join(after, key, "full").withColumn("action", action).filter("action is not null").select(key, "action", "old_version", "new_version")
+
+
+def export_delta(old: DataFrame, new: DataFrame, key: str, path: str) -> DataFrame:
+    """Write what a server that holds the old build must load and delete; return the changes.
+
+    ``<path>/changes`` lists them, ``<path>/documents`` holds added and updated documents as JSON
+    lines by shard and ``<path>/deleted`` the keys to delete, one JSON line each.
+    """
+    index_delta(old, new, key).write.parquet(f"{path}/changes")
+    changes = old.sparkSession.read.parquet(f"{path}/changes")
+    export_documents(new.join(changes.filter("action <> 'delete'").select(key), key, "left_semi"), f"{path}/documents")
+    changes.filter("action = 'delete'").select(key).write.json(f"{path}/deleted")
+    return changes
+
+
 def merge_documents(*docs: DataFrame, key: str) -> DataFrame:
     """Union of builds, the highest ``_version_`` per key winning whole."""
     out = docs[0]

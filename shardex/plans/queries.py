@@ -479,6 +479,22 @@ def search_with_facets(spark: SparkSession, folder: str) -> DataFrame:
     return S.search_with_facets(search_index(spark, folder, req, corpus), corpus, req, "tags_ss", 10)
 
 
+def answer_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """How many annotations each logged search request finds, whatever its kind."""
+    log = _t(spark, folder, "search_requests")
+    by_kind = {k: log.filter(F.col("kind") == k) for k in ("bm25", "terms", "phrase", "prefix", "wildcard", "path_below", "path_above", "key")}
+    indexed = log.filter(F.col("kind").isin("bm25", "terms", "phrase", "wildcard"))
+    title, path = "title_t", "path_descendent_path"
+    corpus = annotations_corpus(spark, folder, [*requested_fields(spark, folder, indexed), title, path])
+    index = search_index(spark, folder, indexed, corpus)
+    return S.count_found(
+        log, S.match_any_term(index, by_kind["bm25"]), S.match_terms(index, by_kind["terms"]), S.match_phrase(index, by_kind["phrase"]),
+        S.match_wildcard(index, by_kind["wildcard"]), S.match_prefix(corpus, by_kind["prefix"].filter(F.col("field") == title), title),
+        S.match_path_below(corpus, by_kind["path_below"].filter(F.col("field") == path), path),
+        S.match_path_above(corpus, by_kind["path_above"].filter(F.col("field") == path), path), S.get_by_key(corpus, by_kind["key"], []),
+    )
+
+
 def filter_range(spark: SparkSession, folder: str) -> DataFrame:
     corpus = annotations_corpus(spark, folder, RANGE_FIELDS)
     req = _t(spark, folder, "range_requests")
@@ -651,6 +667,20 @@ def merge_indexes(spark: SparkSession, folder: str) -> DataFrame:
     return t.docs.select("doc_id", "raw_data", C.VERSION, F.col("shard").cast("int"))
 
 
+def reconcile_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, rejected, superseded and indexed in each load batch of the measurement build."""
+    _, t = _declared_build(spark, folder, "reconciled-index", schema="measure")
+    return J.reconcile(_t(spark, folder, "stat_records"), _schema(spark, folder, "measure"), t)
+
+
+def export_index_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between a build of the batches up to 25 and one of those from 15 on."""
+    stat = _t(spark, folder, "stat_records")
+    _, old = _declared_build(spark, folder, "delta-old", stat.filter(F.col("batch_seq") <= 25))
+    _, new = _declared_build(spark, folder, "delta-new", stat.filter(F.col("batch_seq") >= 15))
+    return J.export_delta(old.docs, new.docs, "doc_id", work_path(spark, "delta"))
+
+
 def upsert_index_batch(spark: SparkSession, folder: str, cutoff: int = 20) -> DataFrame:
     stat = _t(spark, folder, "stat_records")
     specs = _schema(spark, folder, "raw")
