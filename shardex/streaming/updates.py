@@ -117,7 +117,7 @@ def stream_latest_documents(
 # ----------------------------------------------------------------------------- term statistics
 #
 # State of the term-statistics stream, under ``<out>/state``, all partitioned by ``batch``:
-#   docs/      key and version of every document version a batch accepted
+#   docs/      key and version of every document version a batch accepted, and the batch it replaces
 #   postings/  (field, term, key, tf) of those versions
 #   deltas/    per (field, term) the change a batch made to df and ttf
 #   committed/ one marker per finished batch, written last
@@ -161,7 +161,8 @@ def apply_term_batch(
 
     The batch's newest row per key wins when it is newer than the key's committed version; a
     winner adds its term counts and the version it replaces (found through the key and version
-    columns of the committed log) subtracts the counts stored for it.  The batch writes its
+    columns of the committed log) subtracts the counts stored for it; only the batches that hold
+    replaced versions have their postings read.  The batch writes its
     winners, their postings and the resulting delta under ``batch=<batch_id>`` and then its
     marker, so a replay after a failure rewrites the same partitions.
     """
@@ -175,20 +176,22 @@ def apply_term_batch(
         cand = fresh.join(prev, key, "left")
     else:
         cand = fresh.withColumn("_old", F.lit(None).cast(fresh.schema[updated].dataType)).withColumn("_old_batch", F.lit(None).cast("int"))
+    part = f"batch={batch_id}"
     winners = cand.filter(F.col("_old").isNull() | (F.col(updated) > F.col("_old")))
-    plus = _term_counts(winners.select(key, *fields), fields, key)
-    deltas = plus.select("field", "term", F.lit(1).alias("_s"), "tf")
-    postings = _log(spark, state, "postings", done)
+    # Each table is written once and read back by the next, so no step is computed twice.
+    winners.select(key, updated, F.col("_old_batch").cast("int").alias("replaces")).write.mode("overwrite").parquet(f"{state}/docs/{part}")
+    won = spark.read.parquet(f"{state}/docs/{part}")
+    _term_counts(fresh.join(won.select(key), key, "left_semi"), fields, key).write.mode("overwrite").parquet(f"{state}/postings/{part}")
+    deltas = spark.read.parquet(f"{state}/postings/{part}").select("field", "term", F.lit(1).alias("_s"), "tf")
+    replaced = won.filter(F.col("replaces").isNotNull()).select(key, F.col("replaces").alias("batch"))
+    old_batches = [r["batch"] for r in replaced.select("batch").distinct().collect()]  # batch numbers only
+    postings = _log(spark, state, "postings", old_batches)
     if postings is not None:
-        replaced = winners.filter(F.col("_old_batch").isNotNull()).select(key, F.col("_old_batch").alias("batch"))
         minus = postings.join(replaced, [key, "batch"], "left_semi")
         deltas = deltas.unionByName(minus.select("field", "term", F.lit(-1).alias("_s"), "tf"))
     delta = deltas.groupBy("field", "term").agg(
         F.sum("_s").cast("bigint").alias("ddf"), F.sum(F.col("_s") * F.col("tf")).cast("bigint").alias("dttf")
     ).filter((F.col("ddf") != 0) | (F.col("dttf") != 0))
-    part = f"batch={batch_id}"
-    winners.select(key, updated).write.mode("overwrite").parquet(f"{state}/docs/{part}")
-    plus.write.mode("overwrite").parquet(f"{state}/postings/{part}")
     delta.write.mode("overwrite").parquet(f"{state}/deltas/{part}")
     spark.createDataFrame([(batch_id,)], "id bigint").coalesce(1).write.mode("overwrite").parquet(f"{state}/{COMMITTED}/{part}")
 
