@@ -3,7 +3,8 @@
 Sequential covering grows one conjunction of thresholds at a time on two thirds of the labelled
 statistics, adding the condition that gains most, and prunes it on the rest.  A rule that still
 separates poor documents well joins the list, what it covers is set aside, and the next one is
-grown.  The list becomes one ordered Spark conditional expression.
+grown.  Each sampled document counts for all labelled ones that it stands for, so a rule is judged
+by what it rejects in the whole table.  The list becomes one ordered Spark conditional expression.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardex.llm.statistics import ratios, text_statistics
-from shardex.llm.texts import labelled_sample
+from shardex.llm.texts import class_counts, labelled_sample
 
 Rule = list[tuple[str, str, float]]
 PER_CLASS = 4000
@@ -28,20 +29,20 @@ def _meets(x: dict[str, np.ndarray], rule: Rule) -> np.ndarray:
     return hit
 
 
-def _grow(x: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
+def _grow(x: dict[str, np.ndarray], bad: np.ndarray, weight: np.ndarray) -> Rule:
     """Add the threshold with the highest information gain until no good document is covered."""
     rule: Rule = []
     hit = np.ones(len(bad), bool)
     while len(rule) < 4 and (~bad[hit]).any() and bad[hit].any():
-        base, best, choice = np.log2(bad[hit].mean()), 0.0, None
+        base, best, choice = np.log2(np.average(bad[hit], weights=weight[hit])), 0.0, None
         for name, values in x.items():
             order = np.argsort(values[hit], kind="stable")
-            v, b = values[hit][order], bad[hit][order]
+            v, w = values[hit][order], weight[hit][order]
+            total, poor = np.cumsum(w), np.cumsum(w * bad[hit][order])
             cut = np.nonzero(v[1:] != v[:-1])[0]
             if not len(cut):
                 continue
-            below = np.cumsum(b)[cut]
-            for side, p, n in (("<=", below, cut + 1), (">", b.sum() - below, len(b) - cut - 1)):
+            for side, p, n in (("<=", poor[cut], total[cut]), (">", poor[-1] - poor[cut], total[-1] - total[cut])):
                 gain = p * (np.log2(np.maximum(p, 1e-9) / n) - base)
                 i = int(gain.argmax())
                 if gain[i] > best + 1e-9:
@@ -53,27 +54,31 @@ def _grow(x: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
     return rule
 
 
-def _prune(rule: Rule, x: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
+def _prune(rule: Rule, x: dict[str, np.ndarray], bad: np.ndarray, weight: np.ndarray) -> Rule:
     """Keep the leading conditions that separate best on rows the rule has not seen."""
 
     def worth(r: Rule) -> float:
         hit = _meets(x, r)
-        return (bad[hit].sum() - (~bad)[hit].sum()) / max(1, hit.sum())
+        return np.average(np.where(bad[hit], 1.0, -1.0), weights=weight[hit]) if hit.any() else 0.0
 
     return max((rule[:k] for k in range(len(rule), 0, -1)), key=worth)
 
 
-def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, precision: float = LEAST_PRECISION) -> list[Rule]:
-    """Ordered rules that pick out poor documents; empty when nothing separates them."""
+def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, precision: float = LEAST_PRECISION, weight: np.ndarray | None = None) -> list[Rule]:
+    """Ordered rules that pick out poor documents; empty when nothing separates them.
+
+    ``weight`` is the number of documents that each row stands for, 1 if not given.
+    """
+    weight = np.ones(len(bad)) if weight is None else weight
     third = np.arange(len(bad)) % 3 == 0
     rules: list[Rule] = []
     left = np.ones(len(bad), bool)
     while len(rules) < 20 and bad[left & ~third].any():
-        rule = _grow({k: v[left & ~third] for k, v in x.items()}, bad[left & ~third])
+        rule = _grow({k: v[left & ~third] for k, v in x.items()}, bad[left & ~third], weight[left & ~third])
         if rule and (left & third).any():
-            rule = _prune(rule, {k: v[left & third] for k, v in x.items()}, bad[left & third])
+            rule = _prune(rule, {k: v[left & third] for k, v in x.items()}, bad[left & third], weight[left & third])
         hit = _meets(x, rule) & left if rule else np.zeros(len(bad), bool)
-        if hit.sum() < LEAST_COVER or bad[hit].mean() < precision:
+        if hit.sum() < LEAST_COVER or np.average(bad[hit], weights=weight[hit]) < precision:
             break
         rules.append(rule)
         left &= ~hit
@@ -109,8 +114,9 @@ def judge_quality(
     there are no learned rules and the fixed ones decide alone.
     """
     x, y = sample_statistics(docs, labels, "quality", per_class, doc_id, text)
+    stands_for = np.array([max(1.0, n / per_class) for n in class_counts(labels, "quality", doc_id)])
     verdict = F.lit(None).cast("int")
-    for i, rule in reversed(list(enumerate(learn_rules(x, y == 0), 1))):
+    for i, rule in reversed(list(enumerate(learn_rules(x, y == 0, weight=stands_for[y]), 1))):
         verdict = F.when(condition(rule), F.lit(i)).otherwise(verdict)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct(*docs.columns if whole_rows else [doc_id]).alias("row"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

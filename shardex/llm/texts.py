@@ -49,11 +49,17 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def log_odds(labels: DataFrame, label: str, doc_id: str) -> float:
-    """Natural logarithm of label 1 against label 0 among all documents that are not held out."""
+def class_counts(labels: DataFrame, label: str, doc_id: str) -> tuple[int, int]:
+    """How many documents that are not held out have label 0, and how many label 1."""
     known = labels.filter(~held_out(doc_id) & F.col(label).isin(0, 1)).groupBy(F.col(label).cast("int").alias("label")).count()
     counts = {r["label"]: r["count"] for r in known.collect()}
-    return math.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5))
+    return counts.get(0, 0), counts.get(1, 0)
+
+
+def log_odds(labels: DataFrame, label: str, doc_id: str) -> float:
+    """Natural logarithm of label 1 against label 0 among all documents that are not held out."""
+    zeros, ones = class_counts(labels, label, doc_id)
+    return math.log((ones + 0.5) / (zeros + 0.5))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, doc_id: str, text: str, per_class: int) -> DataFrame:

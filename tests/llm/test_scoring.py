@@ -101,6 +101,14 @@ def test_rules_reject_poor_documents_only(tables):
     assert learn_rules({"x": np.zeros(50)}, np.arange(50) % 2 == 0) == []
 
 
+def test_rules_hold_their_precision_when_the_sample_evens_out_the_classes(spark):
+    """One good text in 16 looks like a poor one: rejecting them all is right 6 times in 10, and 9 in 10 in an even sample."""
+    rows = [(i, ("ab### " if i % 11 == 0 or i % 16 == 1 else "ab ") * 60, int(i % 11 != 0)) for i in range(3300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    for per_class in (100, 4000):
+        assert judge_quality(table, table, per_class=per_class).filter("rule is not null").count() == 0
+
+
 def test_licence_places_and_labels(spark):
     notice = next(n.words for n in L.NOTICES if n.label == "bsd")
     texts = ["MIT License, mit-license; MIT\nLicense", "the GNU General Public License", f"so {notice.replace('source', 'code', 1)} end", f"so {notice} end",
