@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shardex.llm.texts import TextWork, map_texts
 from shardex.session import ensure_checkpoint_dir
 
-SAMPLE = 200_000
+SAMPLE, LARGEST_SHARE = 200_000, 0.1
 SHARD_SIZE = 4096
 BRUTE_FORCE = 1024
 CANDIDATES = 8
@@ -147,7 +147,7 @@ def local_groups(points: np.ndarray, radius: int) -> np.ndarray:
 def linked_groups(prints: DataFrame, radius: int) -> DataFrame:
     """Links (``a``, ``b``) that join all distinct fingerprints (column ``fingerprint``) within the radius."""
     n = prints.count()
-    share = min(1.0, SAMPLE / max(1, n))
+    share = min(LARGEST_SHARE, SAMPLE / max(1, n))
     # A hash picks the sample, so it is the same when a lost task runs again.
     picked = prints.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(share * 1_000_000)).select("fingerprint")
     sample = np.array([r[0] for r in picked.collect()], np.int64).view(np.uint64)

@@ -81,6 +81,16 @@ def test_every_pair_in_the_radius_meets_in_a_shard():
     assert len(tree.child) > 20 and {i for i, _ in a & b} == set(range(2000))
 
 
+def test_a_tenth_of_a_small_table_is_enough_to_deal_it(spark, monkeypatch):
+    rng, sizes, build = random.Random(7), [], N.build_tree
+    points = sorted({s ^ (1 << rng.randrange(62)) for s in [rng.getrandbits(62) for _ in range(1000)] for _ in range(2)})
+    monkeypatch.setattr(N, "build_tree", lambda sample, radius, scale: sizes.append(len(sample)) or build(sample, radius, scale, shard_size=200))
+    links = N.linked_groups(spark.createDataFrame([(p,) for p in points], "fingerprint long"), 2)
+    got = {r.vertex: r.root for r in N.connected(links).collect()}
+    assert [got.get(p, p) for p in points] == [points[g] for g in groups_of(points, 2)]
+    assert 0 < sizes[0] < len(points) / 5
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng = random.Random(4)
     base = [" ".join(rng.choices("abcdefghij", k=400)) for _ in range(12)]
