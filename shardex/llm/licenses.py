@@ -1,9 +1,10 @@
 """Find licence notices in texts by the relative position of their rarest words.
 
 A small index knows, for every notice, where its rarest words stand.  When a text holds one, the
-notice is laid over the text at that place, and the words that agree there are weighed by how rare
-they are among all notices.  A notice counts when enough of it agrees and its key phrase stands
-inside; a plain phrase counts only when all its words agree.
+notice is laid over the text at that place, and the words that agree there, or in the same order a
+few words off, are weighed by how rare they are among all notices.  So a word put in or left out
+costs no more than itself.  A notice counts when enough of it agrees and its key phrase stands
+inside; a plain phrase counts only when all its words agree in place.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ class Notice:
 #: Opening sentences of common licence notices, lower-cased and without punctuation.
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "free of charge to any person"),
-    Notice("apache", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license", "apache license"),
-    Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "general public license"),
+    Notice("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache license"),
+    Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
     Notice("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "source and binary forms"),
     Notice("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
@@ -46,6 +47,7 @@ NOTICES = (
     Notice("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd", 1.0),
 )
 ANCHORS = 4
+SLACK = 3  # how many words off its place a word of a notice may stand
 
 _BLANKS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -71,6 +73,21 @@ class NoticeIndex:
                 if word in rarest:
                     self.places[word].append((i, place))
 
+    def _lay(self, notice: list[bytes], words: list[bytes], start: int, slack: int) -> tuple[float, int, int]:
+        """Weight of the notice's words found in order, at most ``slack`` off their places, and the shifts of the first and last."""
+        lo = max(start - slack, 0)
+        near = words[lo : start + len(notice) + slack]
+        row = [(0.0, start, start)] * (len(near) + 1)
+        for place, word in enumerate(notice):
+            above, row = row, row[:1]
+            for j, w in enumerate(near):
+                best = max(above[j + 1], row[j], key=lambda r: r[0])
+                shift = lo + j - place
+                if w == word and abs(shift - start) <= slack and above[j][0] + self.rarity[word] > best[0]:
+                    best = (above[j][0] + self.rarity[word], above[j][1] if above[j][0] else shift, shift)
+                row.append(best)
+        return row[-1]
+
     def find(self, words: list[bytes]) -> list[tuple[int, int, str, float, int]]:
         """Start, length, label, agreement (0 to 1) and whether it is a plain phrase, for every notice found."""
         places = self.places
@@ -78,12 +95,20 @@ class NoticeIndex:
         found = []
         for i, start in at:
             label, notice, key, least, plain = self.entries[i]
-            lo, hi = max(start, 0), min(start + len(notice), len(words))
-            agree = sum(self.rarity[n] for n, w in zip(notice[lo - start :], words[lo:hi], strict=False) if n == w)
-            share = agree / sum(self.rarity[n] for n in notice)
-            if share >= least - 1e-9 and any(words[j : j + len(key)] == key for j in range(lo, hi - len(key) + 1)):
-                found.append((lo, hi - lo, label, min(share, 1.0), int(plain)))
-        return sorted(found)
+            slack = SLACK if least < 1 else 0
+            near, whole = set(words[max(start - slack, 0) : start + len(notice) + slack]), sum(self.rarity[n] for n in notice)
+            if sum(self.rarity[n] for n in notice if n in near) < (least - 1e-9) * whole:
+                continue
+            agree, first, last = self._lay(notice, words, start, slack)
+            lo, hi = max(first, 0), min(last + len(notice), len(words))
+            if agree >= (least - 1e-9) * whole and any(words[j : j + len(key)] == key for j in range(lo, hi - len(key) + 1)):
+                found.append((-min(agree / whole, 1.0), abs(last - first), lo, hi, i))
+        # Rare words before and after a gap lead to the same notice; the place where most agrees stands for it.
+        kept: list[tuple[int, int, int, float]] = []
+        for share, _, lo, hi, i in sorted(found):
+            if all(i != k or hi <= a or b <= lo for a, b, k, _ in kept):
+                kept.append((lo, hi, i, -share))
+        return sorted((lo, hi - lo, self.entries[i][0], share, int(self.entries[i][4])) for lo, hi, i, share in kept)
 
 
 def scan_licenses(

@@ -120,6 +120,23 @@ def test_licence_places_and_labels(spark):
     assert got[5] == (2, []) and got[6] == (0, []) and got[7] == (2, [])
 
 
+def test_notices_survive_words_put_in_or_left_out():
+    index = L.NoticeIndex(L.PHRASES, L.NOTICES)
+
+    def notices(text):
+        return [(start, length, label, round(share, 2)) for start, length, label, share, plain in index.find(L.words_of(text.encode())) if not plain]
+
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    assert notices(apache) == [(0, 22, "apache", 1.0)]
+    bsd = "Redistribution and use in source and binary forms, with or without any modification, are permitted provided that the following conditions are met"
+    assert notices(f"so {bsd} end") == [(1, 22, "bsd", 1.0)]
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    assert [n[2] for n in notices(f"{isc}. {isc}.")] == ["isc", "isc"]
+    lesser = "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+    assert [n[2] for n in notices(lesser)] == ["lgpl"] and [n[2] for n in notices(lesser.replace("Lesser ", ""))] == ["gpl"]
+    assert notices("Licensed under CC BY-NC-SA 4.0") == []
+
+
 def test_url_rules_and_reputation(spark):
     rules = [UrlRule("com/", "allow"), UrlRule("example.com/en/", "block")]
     urls = ["https://A.Example.com/en/1?x=/", "http://example.com/de", "http://badexample.com/en/", "x://bad.org/1", "x://good.org/1#a", "x://new.bad.org", None, "no host"]
