@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shardex.llm.texts import TextWork, held_out, labelled_sample, log_odds, map_texts
 
 PER_CLASS = 1000
-WINDOW, STEP = 32, 24
+WINDOW, STEP = 32, 16  # half a window, so that a passage of up to 17 words stands whole in one
 WORD_ROWS, PIECE_ROWS = 1 << 15, 1 << 13
 WIDTH, STATES = 16, 8
 BATCH = 512

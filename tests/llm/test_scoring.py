@@ -81,6 +81,12 @@ def test_windows_cover_every_word():
         assert set(windows[: counts[0]].ravel()) - {-1} == set(range(n)) and first.tolist() == [0, counts[0]]
 
 
+def test_a_passage_of_half_a_window_stands_whole_in_one():
+    size = X.WINDOW // 2
+    windows, *_ = X._cut([np.arange(200)], X.STEP)
+    assert all(any(set(range(at, at + size)) <= set(w) for w in windows.tolist()) for at in range(200 - size + 1))
+
+
 def test_counts_equal_brute_force():
     rng = random.Random(6)
     for _ in range(80):
