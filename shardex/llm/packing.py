@@ -10,6 +10,7 @@ each other and pack them again, as long as that saves sequences.
 from __future__ import annotations
 
 import functools
+import itertools
 import struct
 import zlib
 
@@ -23,7 +24,6 @@ from shardex.llm.texts import TextWork, map_texts
 from shardex.session import ensure_checkpoint_dir
 
 PIECES_PER_GROUP = 50_000
-MAX_EXCHANGES = 3
 
 
 class WordIds(dict):
@@ -153,7 +153,7 @@ def _pack_groups(pieces: DataFrame, groups: int, turn: int, capacity: int) -> Da
         lengths = rows.column("length").to_numpy()
         sequence, offset, n = best_fit_decreasing(lengths, capacity)
         gap = n - sequences_needed(lengths, capacity)
-        base = (turn << 56) + (rows.column("_group")[0].as_py() << 28)
+        base = (turn << 48) + (rows.column("_group")[0].as_py() << 20)
         full = np.bincount(sequence, lengths, n)[sequence] == capacity
         for name, values in (("sequence_id", base + sequence), ("offset", offset), ("_gap", np.full(len(lengths), gap)), ("_full", full), ("_first", offset == 0)):
             rows = rows.append_column(name, pa.array(values))
@@ -177,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, keys:
     groups = -(-pieces.count() // PIECES_PER_GROUP) or 1
     packed = _pack_groups(pieces, groups, 0, capacity).checkpoint()
     done = []
-    for turn in range(1, MAX_EXCHANGES + 1):
+    for turn in itertools.count(1):
         loose = packed.filter((F.col("_gap") > 0) & ~F.col("_full"))
         n, before, parties = loose.agg(F.count("*"), F.count_if("_first"), F.count_distinct("_group")).first()
         if parties < 2:

@@ -67,6 +67,24 @@ def test_packed_pieces_rebuild_every_document(spark, tokenizer, monkeypatch):
     assert len(sequences) <= sum(w[3] for w in want) / 16 * 1.1 + 1
 
 
+def test_exchanges_go_on_while_they_save_sequences(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(P, "PIECES_PER_GROUP", 30)
+    turns, pack = [], P._pack_groups
+
+    def watched(pieces, groups, turn, capacity):
+        packed = pack(pieces, groups, turn, capacity).checkpoint()
+        before = pieces.filter("_first").count() if turn else None
+        turns.append((before, packed.filter("_first").count(), packed.filter("_gap > 0 and not _full").select("_group").distinct().count()))
+        return packed
+
+    monkeypatch.setattr(P, "_pack_groups", watched)
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, "word " * rng.randint(24, 44)) for i in range(3000)], "doc_id long, text string")
+    P.pack_documents(docs, tokenizer, capacity=100).count()
+    before, after, with_gap = turns[-1]
+    assert len(turns) > 4 and (after >= before or with_gap < 2)
+
+
 def test_empty_table_packs_to_nothing(spark, tokenizer):
     assert P.pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
 
