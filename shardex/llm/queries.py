@@ -1,7 +1,7 @@
 """Ready-made jobs of ``(spark, folder)`` that prepare training data from a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``pages`` (page_id, url, html) as Parquet.  Every job reads whole tables.
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as Parquet.  Every job reads whole tables.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardex.llm.alignment import align_texts, with_link_counts
 from shardex.llm.exact_dedup import group_equal_texts
 from shardex.llm.licenses import scan_licenses
 from shardex.llm.line_dedup import keep_bitmaps, kept_lines, with_bitmaps
@@ -20,11 +21,13 @@ from shardex.llm.packing import pack_documents
 from shardex.llm.quality_classifier import score_quality
 from shardex.llm.quality_rules import judge_quality
 from shardex.llm.toxicity import score_toxicity
+from shardex.llm.trie_bpe import decode_ids, encode_texts
 from shardex.llm.url_filter import UrlRule, host_of, judge_urls, path_of
+from shardex.llm.whitening import whiten
 from shardex.session import ensure_checkpoint_dir
 from shardex.sources.parquet import table
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, BYTE_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 URL_RULES = (
     UrlRule("com/", "allow"), UrlRule("example.com/en/", "block"), UrlRule("www.example.com/en/", "allow"),
     UrlRule("net/es/", "block"), UrlRule("net/fr/", "block"),
@@ -124,3 +127,25 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = marked.select("doc_id", F.col("text").cast("binary").alias("text"), "_keep", F.coalesce("_n_dropped", F.lit(0)).cast("long").alias("n_dropped"))
     return rows.mapInArrow(digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their first eight principal components."""
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer go together in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER), "rb") as f:
+        pieces = f.read()
+    aligned = align_texts(table(spark, folder, "documents"), tokenizer_definition(name=BYTE_TOKENIZER), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    tokenizer = tokenizer_definition()
+    encoded = encode_texts(table(spark, folder, "documents"), tokenizer).withColumn("ids_sha256", F.sha2(F.array_join("ids", " "), 256))
+    decoded = decode_ids(encoded.withColumn("n_tokens", F.size("ids").cast("long")), tokenizer, ("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
