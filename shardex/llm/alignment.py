@@ -29,7 +29,7 @@ from shardex.session import work_path
 
 ROWS_AT_ONCE = 256
 # Pieces of up to this many characters are remembered between batches, at most so many of them.
-REMEMBERED_LENGTH, REMEMBERED_PIECES = 48, 300_000
+REMEMBERED_LENGTH, REMEMBERED_PIECES = 48, 400_000
 # At most so many of the commonest links are sent to every task.
 COMMON_LINKS = 250_000
 
@@ -49,6 +49,8 @@ class Aligner:
         self.a_bytes = {i: w.encode() if i in special else token_bytes(w) for w, i in self.a.get_vocab().items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(w[3:5], 16)]) if self.b.is_byte(i) else w.replace("▁", " ").encode() for i, w in enumerate(pieces)]
+        self.a_size, self.b_size = (np.array([len(w[i]) for i in range(len(w))]) for w in (self.a_bytes, self.b_bytes))
+        self.spelled = [f"{i}{mark}" for i in range(max(len(self.a_size), len(self.b_size))) for mark in ",|;"]
         # A space between two words parts them for B unless some piece holds a space after a letter.
         self.parted = not any("▁" in w.lstrip("▁") for w in pieces)
         self.known: dict[str, tuple | None] = {}
@@ -91,16 +93,64 @@ class Aligner:
             i, j = i_end, j_end
         return len(a), len(b), len(groups), sum(links[1::2]), ";".join(groups), links.tobytes()
 
+    def align_words(self, pieces: list[str]) -> Iterator[tuple | None]:
+        """The same for many pieces that start and end with a word, aligned as one text.
+
+        Both tokenizers part such pieces, so every piece ends a group.  Where that or the bytes don't
+        hold, or a group is very large, the pieces are aligned one by one.
+        """
+        text = "".join(pieces)
+        encoded, spans, raw = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces, text.encode()
+        found = [(s.id, s.end + 1) for s in spans]
+        a, (b, b_ends) = np.array(encoded.ids), np.array(found, np.int64).reshape(-1, 2).T
+        ends = np.cumsum([len(p.encode()) for p in pieces])
+        if len(raw) == len(text):
+            a_ends = np.array([end for _, end in encoded.offsets])
+        else:
+            a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        cuts = a_ends[np.append(b_ends, -1)[np.searchsorted(b_ends, a_ends)] == a_ends]
+        a_stop, b_stop = np.searchsorted(a_ends, cuts) + 1, np.searchsorted(b_ends, cuts) + 1
+        of_a, of_b = np.diff(a_stop, prepend=0), np.diff(b_stop, prepend=0)
+        g_stop = np.searchsorted(cuts, ends) + 1
+        same = all(b"".join([w[i] for i in ids.tolist()]) == raw for w, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        if not same or g_stop[-1] > len(cuts) or (cuts[g_stop - 1] != ends).any() or (of_a * of_b).max() > 4096:
+            for piece in pieces:
+                yield self.align(piece, self.a.encode(piece, add_special_tokens=False), self.b.encode(piece[1:], return_type="proto").pieces)
+            return
+        # All pairs of a group, numbered through, give its links.
+        per_group = of_a * of_b
+        group, l_stop = np.repeat(np.arange(len(cuts)), per_group), np.cumsum(per_group)
+        at = np.arange(len(group)) - (l_stop - per_group)[group]
+        links = np.ones((len(group), 2), np.int64)
+        links[:, 0] = a[(a_stop - of_a)[group] + at // of_b[group]] << 32 | b[(b_stop - of_b)[group] + at % of_b[group]]
+        # A tokens of a group, then its B tokens, each with the mark that follows it.
+        words = np.empty(len(a) + len(b), np.int64)
+        words[np.arange(len(a)) + np.repeat(b_stop - of_b, of_a)] = a * 3
+        words[np.arange(len(b)) + np.repeat(a_stop, of_b)] = b * 3
+        words[a_stop + b_stop - of_b - 1] += 1
+        words[a_stop + b_stop - 1] += 2
+        spelled = list(map(self.spelled.__getitem__, words.tolist()))
+        stops = np.stack([a_stop[g_stop - 1], b_stop[g_stop - 1], g_stop, l_stop[g_stop - 1]], axis=1)
+        counts = np.diff(stops, axis=0, prepend=0)
+        w = l = 0
+        for (n_a, n_b, n_groups, n_links) in counts.tolist():
+            yield n_a, n_b, n_groups, n_links, "".join(spelled[w : w + n_a + n_b])[:-1], links[l : l + n_links].tobytes()
+            w, l = w + n_a + n_b, l + n_links
+
     def align_texts(self, texts: list[str]) -> Iterator[tuple]:
         """One tuple per text, as in ``ALIGNED``."""
         cut = [self.pieces(t) if t else [] for t in texts]
         new = set().union(*cut)
         if len(self.known) > REMEMBERED_PIECES:
             self.known = {p: self.known[p] for p in new if p in self.known}
-        new = list(new.difference(self.known))
-        in_a = self.a.encode_batch(new, add_special_tokens=False)
-        in_b = self.b.encode([p[1:] for p in new], return_type="proto", num_threads=1)
-        self.known.update((p, self.align(p, x, y.pieces)) for p, x, y in zip(new, in_a, in_b, strict=True))
+        new.difference_update(self.known)
+        words = {p for p in new if self.parted and p[1:2].strip() and p[-1].strip() and "▁" not in p}
+        plain = [p for p in words if p.isascii()]
+        for alike in (plain, list(words.difference(plain))):
+            if alike:
+                self.known.update(zip(alike, self.align_words(alike), strict=True))
+        for p in new - words:
+            self.known[p] = self.align(p, self.a.encode(p, add_special_tokens=False), self.b.encode(p[1:], return_type="proto").pieces)
         for pieces in cut:
             found = [self.known[p] for p in pieces]
             if not found or None in found:
