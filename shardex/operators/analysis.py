@@ -270,13 +270,16 @@ def synonym_table(rules: DataFrame, expand: bool = True) -> DataFrame:
     )
 
 
-def expand_synonyms(tokens: DataFrame, rules: DataFrame, keys: list[str] = KEYS, expand: bool = True) -> DataFrame:
+def expand_synonyms(
+    tokens: DataFrame, rules: DataFrame, keys: list[str] = KEYS, expand: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Add or substitute synonyms, case-insensitively, keeping positions consistent for phrases.
 
+    Tokens that stay themselves keep their case; added words are lower case.
     A two-word output puts its second word at the next position and moves every later token of
     the value one further.  The shift is a running sum over each value's tokens; when the
     tokens are already hash-partitioned by the document key (as after deduplication), the
-    window needs no further shuffle.
+    window needs no further shuffle.  ``carry`` names further columns to keep with each token.
     """
     table = broadcast_if_small(synonym_table(rules, expand))
     joined = tokens.withColumn("_lc", F.lower("term")).join(table, F.col("_lc") == F.col("match"), "left")
@@ -284,27 +287,60 @@ def expand_synonyms(tokens: DataFrame, rules: DataFrame, keys: list[str] = KEYS,
     grow = F.when(first_of_token, F.coalesce(F.col("extra"), F.lit(0))).otherwise(F.lit(0))
     w = Window.partitionBy(*keys, "field", "value_idx").orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
     shifted = joined.withColumn("_shift", F.coalesce(F.sum(grow).over(w), F.lit(0)))
-    words = F.coalesce(F.col("words"), F.array(F.col("_lc")))
+    itself = F.array_join("words", " ") == F.col("_lc")
+    words = F.when(F.col("words").isNull() | itself, F.array("term")).otherwise(F.col("words"))
     return shifted.select(
-        *keys, "field", "value_idx", (F.col("pos") + F.col("_shift")).alias("_base"), F.posexplode(words).alias("_k", "term")
-    ).select(*keys, "field", "value_idx", (F.col("_base") + F.col("_k")).cast("int").alias("pos"), "term")
+        *keys, "field", "value_idx", *carry, (F.col("pos") + F.col("_shift")).alias("_base"), F.posexplode(words).alias("_k", "term")
+    ).select(*keys, "field", "value_idx", *carry, (F.col("_base") + F.col("_k")).cast("int").alias("pos"), "term")
 
 
 # ----------------------------------------------------------------------------- word parts
 
 
-def word_part_entries(c, catenate: bool = True) -> Column:
+def word_parts(word: Column) -> Column:
+    """Letter runs (split where a lower-case letter meets an upper-case one) and digit runs, without a possessive ending."""
+    return F.regexp_extract_all(F.regexp_replace(word, POSSESSIVE_PATTERN, ""), F.lit(WORD_PART_PATTERN), 0)
+
+
+def joined_parts(word: Column) -> Column:
+    """Unbroken runs of letter parts as one term each, and of digit parts: ``Wi-Fis`` gives ``WiFis``, ``ab-12-34`` ``ab`` and ``1234``."""
+    bare = F.regexp_replace(F.regexp_replace(word, POSSESSIVE_PATTERN, ""), r"[^\p{L}\p{M}\p{N}]+", "")
+    return F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
+
+
+def place_parts(tokens: DataFrame, parts: Column, keys: list[str] = KEYS) -> DataFrame:
+    """Replace each token by its ``parts``, numbered in ``part``, each at a position of its own.
+
+    Later tokens of the value move by as many positions as the widest token at an earlier position
+    takes beyond one (a token without parts takes none).  A null part leaves a hole.
+    """
+    value = [*keys, "field", "value_idx"]
+    here = Window.partitionBy(*value, "pos")
+    sized = tokens.withColumn("_parts", parts)
+    spans = sized.withColumn("_more", F.when(F.row_number().over(here.orderBy("term")) == 1, F.max(F.size("_parts")).over(here) - 1))
+    earlier = Window.partitionBy(*value).orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
+    moved = spans.withColumn("pos", F.col("pos") + F.coalesce(F.sum("_more").over(earlier), F.lit(0))).drop("term", "_more")
+    out = moved.select(*[c for c in moved.columns if c != "_parts"], F.posexplode("_parts").alias("part", "term"))
+    return out.withColumn("pos", (F.col("pos") + F.col("part")).cast("int")).filter(F.col("term").isNotNull())
+
+
+def word_part_entries(c, catenate: bool = True, stop: list[str] | None = None) -> Column:
     """Per value, an array of ``struct(term, adv)``: parts advance the position, joined forms don't.
 
-    A token's parts are its letter runs (split where a lower-case letter meets an upper-case
-    one) and digit runs, after a trailing possessive is dropped.  With ``catenate`` a token of
-    two or more letter parts also gets their concatenation, placed right after its first letter
-    part so that it shares that part's position.
+    With ``catenate`` a token of two or more letter parts also gets their concatenation, placed
+    right after its first letter part so that it shares that part's position.  A token listed in
+    ``stop`` (lower case) becomes a null that takes a position.
     """
     toks = ws_array(c)
 
     def entries(t: Column) -> Column:
-        parts = F.regexp_extract_all(F.regexp_replace(t, POSSESSIVE_PATTERN, ""), F.lit(WORD_PART_PATTERN), 0)
+        if not stop:
+            return part_entries(t)
+        hole = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(1).alias("adv")))
+        return F.when(F.lower(t).isin(*stop), hole).otherwise(part_entries(t))
+
+    def part_entries(t: Column) -> Column:
+        parts = word_parts(t)
         is_letter = F.transform(parts, lambda p: ~p.rlike(r"^\p{N}+$"))
         plain = F.transform(parts, lambda p: F.struct(p.alias("term"), F.lit(1).alias("adv")))
         if not catenate:
@@ -320,13 +356,13 @@ def word_part_entries(c, catenate: bool = True) -> Column:
     return F.flatten(F.transform(toks, entries))
 
 
-def split_word_parts(values: DataFrame, keys: list[str] = KEYS, catenate: bool = True) -> DataFrame:
+def split_word_parts(values: DataFrame, keys: list[str] = KEYS, catenate: bool = True, stop: list[str] | None = None) -> DataFrame:
     """Split white-space tokens at punctuation, case changes and letter-digit changes.
 
     Each part takes its own position and later tokens shift; the joined form of two or more
-    letter parts shares the first part's position.
+    letter parts shares the first part's position.  Tokens listed in ``stop`` leave a hole.
     """
-    e = values.select(*keys, "field", "value_idx", word_part_entries("value", catenate).alias("_e"))
+    e = values.select(*keys, "field", "value_idx", word_part_entries("value", catenate, stop).alias("_e"))
     e = e.withColumn(
         "_joined_at",
         F.filter(F.transform("_e", lambda x, i: F.when(x["adv"] == 0, i)), lambda i: i.isNotNull()),
@@ -334,19 +370,8 @@ def split_word_parts(values: DataFrame, keys: list[str] = KEYS, catenate: bool =
     ex = e.select(*keys, "field", "value_idx", "_joined_at", F.posexplode("_e").alias("_i", "_x"))
     before = F.size(F.filter("_joined_at", lambda j: j < F.col("_i")))
     pos = F.col("_i") - before - F.when(F.col("_x.adv") == 0, F.lit(1)).otherwise(F.lit(0))
-    return ex.select(*keys, "field", "value_idx", pos.cast("int").alias("pos"), F.col("_x.term").alias("term"))
-
-
-def join_word_parts(values: DataFrame, keys: list[str] = KEYS) -> DataFrame:
-    """White-space tokens without punctuation, so that ``Wi-Fi`` and ``WiFi`` agree.
-
-    Letters around punctuation join into one term; digits between letters are a term of their own.
-    """
-    def runs(t: Column) -> Column:
-        bare = F.regexp_replace(F.regexp_replace(t, POSSESSIVE_PATTERN, ""), r"[^\p{L}\p{M}\p{N}]+", "")
-        return F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
-
-    return _explode_positions(values, F.flatten(F.transform(ws_array("value"), runs)), keys)
+    out = ex.select(*keys, "field", "value_idx", pos.cast("int").alias("pos"), F.col("_x.term").alias("term"))
+    return out.filter(F.col("term").isNotNull()) if stop else out
 
 
 # ----------------------------------------------------------------------------- shingles, offsets

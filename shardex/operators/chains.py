@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardex.functions.scalars import lower_simple
 from shardex.operators import analysis as A
-from shardex.operators.stemming import apply_stem_table, stem_tokens
+from shardex.operators.stemming import stem_tokens
 
 KEYS = ["id"]
+MAX_WORDS = 100_000
 
 
 @dataclass
@@ -21,14 +22,43 @@ class Lists:
     word_lists: DataFrame
     synonym_rules: DataFrame
 
+    _few: dict[str, list[str]] = field(default_factory=dict)
+
     def words(self, name: str) -> DataFrame:
         return self.word_lists.filter(F.col("list_name") == name).select("word")
 
+    def few(self, name: str) -> list[str]:
+        """A list's words in lower case, for conditions inside an expression; word lists are small configuration."""
+        if name not in self._few:
+            rows = self.words(name).select(F.lower("word").alias("word")).distinct().limit(MAX_WORDS + 1).collect()
+            if len(rows) > MAX_WORDS:
+                raise ValueError(f"word list {name!r} has more than {MAX_WORDS} words")
+            self._few[name] = sorted(r["word"] for r in rows)
+        return self._few[name]
+
 
 def _lower(tokens: DataFrame, lang: str = "en") -> DataFrame:
     return A.fold_case(tokens, lang)
 
 
+def joined_terms(values: DataFrame, lists: Lists, keys: list[str] = KEYS) -> DataFrame:
+    """Words under which all spellings of a compound agree, with the ``spelling`` of the token that gave them.
+
+    Synonyms are replaced by their group's first word, stop words dropped, word parts joined and
+    plurals removed, so ``Wi-Fi``, ``WiFi`` and ``wifi`` are one term.
+    """
+    tokens = A.tokenize_whitespace(values, keys).withColumn("spelling", F.col("term"))
+    tokens = A.expand_synonyms(tokens, lists.synonym_rules, keys, expand=False, carry=("spelling",))
+    tokens = A.remove_stopwords(tokens, lists.words("stop_en"))
+    return stem_tokens(_lower(A.place_parts(tokens, A.joined_parts(F.col("term")), keys)), "plural", protected=lists.few("protected"))
+
+
+def spelling_variants(values: DataFrame, lists: Lists, key: str = "id") -> DataFrame:
+    """Per joined term: how many documents hold it (``n_docs``) and the distinct ``spellings`` of the tokens that give it."""
+    terms = joined_terms(values, lists, [key])
+    return terms.groupBy("term").agg(F.count_distinct(key).alias("n_docs"), F.array_sort(F.collect_set("spelling")).alias("spellings"))
+
+
 def analyze(values: DataFrame, field_type: str, lists: Lists, side: str = "index", keys: list[str] = KEYS) -> DataFrame:
     """Tokens of one field type's values: ``keys, field, value_idx, pos, term``."""
     t = field_type
@@ -52,17 +82,19 @@ def analyze(values: DataFrame, field_type: str, lists: Lists, side: str = "index
     if t == "text_cjk":
         return A.cjk_bigrams(values.withColumn("value", A.fold_width("value")), keys)
     if t == "text_th":
-        return _lower(A.tokenize_thai(values, keys))
+        return A.remove_stopwords(_lower(A.tokenize_thai(values, keys)), lists.words("stop_th"))
     if t == "text_ngram":
         tokens = A.dedup_tokens(_lower(A.tokenize_whitespace(values, keys)), keys)
         return tokens if query else A.expand_synonyms(A.edge_ngrams(tokens), lists.synonym_rules, keys)
     if t == "text_en_splitting_tight":
-        joined = A.remove_stopwords(A.join_word_parts(values, keys), lists.words("stop_en"))
-        return A.dedup_tokens(stem_tokens(_lower(joined), "plural"), keys)
+        return A.dedup_tokens(joined_terms(values, lists, keys).drop("spelling", "part"), keys)
     if t == "text_en_splitting":
-        parts = A.split_word_parts(values, keys, catenate=not query)
-        parts = A.remove_stopwords(parts, lists.words("stop_en"))
-        return apply_stem_table(_lower(parts), lists.word_lists)
+        if query:
+            tokens = A.remove_stopwords(A.expand_synonyms(A.tokenize_whitespace(values, keys), lists.synonym_rules, keys), lists.words("stop_en"))
+            parts = A.place_parts(tokens, A.word_parts(F.col("term")), keys).drop("part")
+        else:
+            parts = A.split_word_parts(values, keys, stop=lists.few("stop_en"))
+        return stem_tokens(_lower(parts), protected=lists.few("protected"))
     tokens = A.tokenize_standard(values, keys)
     if t in ("text_general", "text_general_rev"):
         if query:
@@ -77,7 +109,7 @@ def analyze(values: DataFrame, field_type: str, lists: Lists, side: str = "index
             tokens = A.expand_synonyms(tokens, lists.synonym_rules, keys)
         tokens = A.remove_stopwords(tokens, lists.words("stop_en"))
         tokens = A.strip_possessive(_lower(tokens))
-        return apply_stem_table(tokens, lists.word_lists)
+        return stem_tokens(tokens, protected=lists.few("protected"))
     if t == "text_de":
         tokens = A.remove_stopwords(_lower(tokens), lists.words("stop_de"))
         return stem_tokens(A.normalize_german(tokens), "light", "de")

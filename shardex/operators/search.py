@@ -118,8 +118,7 @@ def match_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
         return F.array_distinct(F.transform(F.coalesce(F.array_compact(c), F.array().cast("array<string>")), lambda w: lower_simple(w)))
 
     req = requests.select(
-        "query_id", "field", F.upper(F.coalesce("op", F.lit("OR"))).alias("op"),
-        words("must").alias("must"), words("should").alias("should"), words("must_not").alias("must_not"),
+        "query_id", "field", words("must").alias("must"), words("should").alias("should"), words("must_not").alias("must_not")
     )
     clauses = req.select(
         "query_id", "field",
@@ -131,11 +130,22 @@ def match_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
     ).select("query_id", "field", "c.clause", "c.term")
     clauses = broadcast_if_small(clauses)
     hits = index.postings_for(clauses).select("field", "term", KEY).join(clauses, ["field", "term"])
-    per_doc = hits.groupBy("query_id", KEY).agg(
-        # A document meets each term of a clause once, so counting needs no distinct.
-        *(F.count_if(F.col("clause") == c).alias(n) for c, n in (("must", "n_must"), ("should", "n_should"), ("must_not", "n_not"))),
-    )
-    need = req.select("query_id", "op", F.size("must").alias("want_must"), F.size("should").alias("want_should"))
+    # A document meets each term of a clause once, so counting needs no distinct.
+    return clauses_met(hits, clauses, requests)
+
+
+def clauses_met(held: DataFrame, wanted: DataFrame, requests: DataFrame) -> DataFrame:
+    """``query_id, id`` of documents that meet their request's clauses.
+
+    ``wanted`` has one row per request word with its ``clause``; ``held`` has one for each document that
+    holds the word.  With no must and no should word nothing matches.
+    """
+    def per_clause(*names: str) -> list[Column]:
+        return [F.count_if(F.col("clause") == c).alias(n) for c, n in zip(("must", "should", "must_not"), names)]
+
+    per_doc = held.groupBy("query_id", KEY).agg(*per_clause("n_must", "n_should", "n_not"))
+    need = wanted.groupBy("query_id").agg(*per_clause("want_must", "want_should"))
+    need = need.join(requests.select("query_id", F.upper(F.coalesce("op", F.lit("OR"))).alias("op")), "query_id")
     j = per_doc.join(need, "query_id")
     ok = (
         ((F.col("want_must") > 0) | (F.col("want_should") > 0))

@@ -8,6 +8,7 @@ tables; jobs that write an index put it in a new folder under the session's shar
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ from shardex.operators import index_build as IB
 from shardex.operators import search as S
 from shardex.operators import sketches as SK
 from shardex.operators import stemming as ST
-from shardex.operators.chains import Lists, analyze, analyze_corpus
+from shardex.operators import word_search as WS
+from shardex.operators.chains import Lists, analyze, analyze_corpus, spelling_variants
 from shardex.plans import jobs as J
 from shardex.session import ensure_checkpoint_dir, session_tz, work_path
 from shardex.sources import index_store as IS
@@ -362,6 +364,41 @@ def analyze_corpus_index(spark: SparkSession, folder: str) -> DataFrame:
     return analyze_corpus(annotations_corpus(spark, folder, types), types, _lists(spark, folder))
 
 
+# Text fields of the annotations that requests search by analysed words, and their types.
+CHAIN_FIELDS = {
+    "title_t": "text_general", "attr_size_i": "text_general", "term_txt_rev": "text_general_rev", "body_txt_en": "text_en",
+    "note_txt_en_split": "text_en_splitting", "body_txt_de": "text_de", "body_txt_es": "text_es", "body_txt_fr": "text_fr",
+}
+
+
+def analyze_corpus_query_side(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms that every request text asks for, by the chain of the field it searches."""
+    lists, requests = _lists(spark, folder), _t(spark, folder, "search_requests")
+    values = requests.filter(F.col("kind").isin("bm25", "terms", "phrase") & F.col("text").isNotNull()).select(
+        "query_id", "field", F.lit(0).alias("value_idx"), F.col("text").alias("value")
+    )
+    by_type: dict[str, list[str]] = {}
+    for name, kind in CHAIN_FIELDS.items():
+        by_type.setdefault(kind, []).append(name)
+    terms = [WS.request_terms(values.filter(F.col("field").isin(*names)), kind, lists, ["query_id"]) for kind, names in by_type.items()]
+    return functools.reduce(DataFrame.unionByName, terms).select("query_id", "field", "pos", "word", "term")
+
+
+def match_terms_by_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Boolean search in which stems, synonyms and split words match."""
+    ensure_checkpoint_dir(spark)
+    requests = _requests(spark, folder, "terms")
+    corpus = annotations_corpus(spark, folder, CHAIN_FIELDS)
+    return WS.match_words(corpus, requests, CHAIN_FIELDS, _lists(spark, folder))
+
+
+def report_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The spellings in use of every word that compound-joining analysis treats as one term."""
+    field = "note_txt_en_split"
+    corpus = annotations_corpus(spark, folder, [*SEARCH_FIELDS_MAIN, field])
+    return spelling_variants(A.text_values(corpus, [field]), _lists(spark, folder))
+
+
 # ----------------------------------------------------------------------------- index statistics
 
 
