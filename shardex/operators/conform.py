@@ -57,7 +57,7 @@ SCALAR_SPARK_TYPES = {
     "pdate": T.TimestampType(),
     "boolean": T.BooleanType(),
     "binary": T.BinaryType(),
-    "decimal": T.DecimalType(38, 10),
+    "decimal": T.DecimalType(38, 18),  # of other values; decimal columns keep their own type
     "random": T.StringType(),
 }
 LOCATION = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])
@@ -304,10 +304,14 @@ def project_declared(df: DataFrame, specs: list[FieldSpec]) -> DataFrame:
     return df.select(*cols)
 
 
-def spark_type(s: FieldSpec) -> T.DataType:
+def spark_type(s: FieldSpec, source: T.DataType | None = None) -> T.DataType:
+    """The Spark type that holds a field; decimals of a ``source`` column keep their precision."""
     item = s.item_type
-    if item == "location":
-        base: T.DataType = LOCATION
+    source = source.elementType if isinstance(source, T.ArrayType) else source
+    if item == "decimal" and isinstance(source, T.DecimalType):
+        base: T.DataType = source
+    elif item == "location":
+        base = LOCATION
     elif item == "point":
         base = POINT
     elif item == "currency":
@@ -363,6 +367,8 @@ def _coerce_scalar(c: Column, src: T.DataType, target: str, tz: str) -> tuple[Co
         v = parse_point(c) if is_text else c
     elif target == "currency":
         v = parse_money(c) if is_text else c
+    elif target == "decimal":
+        v = c if isinstance(src, T.DecimalType) else F.when(is_numeric_text(c), F.trim(c).try_cast(SCALAR_SPARK_TYPES[target])) if is_text else c.try_cast(SCALAR_SPARK_TYPES[target])
     else:
         v = c if is_text else (F.to_json(c) if isinstance(src, (T.MapType, T.StructType)) else c.cast("string"))
     return v, bad
@@ -386,15 +392,21 @@ def parse_point(c: Column) -> Column:
     return F.when(ok, F.struct(x.alias("x"), y.alias("y")))
 
 
-def parse_money(c: Column, default_code: str = "USD") -> Column:
-    """``"amount,CODE"`` or a bare amount (in ``default_code``) to ``struct<amount, code>``."""
+def money_parts(c: Column, default_code: str = "USD") -> tuple[Column, Column]:
+    """``"amount,CODE"`` or a bare amount (in ``default_code``) as the amount's text, with all its digits, and the code.
+
+    The amount is null if it is no finite number or the code is empty.
+    """
     has_code = F.instr(c, ",") > 0
-    amount_text = F.when(has_code, F.substring_index(c, ",", 1)).otherwise(c)
-    code = F.when(has_code, F.upper(F.trim(F.substring_index(c, ",", -1)))).otherwise(F.lit(default_code))
-    amount = F.when(is_numeric_text(amount_text) & ~F.trim(amount_text).isin("NaN", "Infinity", "+Infinity", "-Infinity"),
-                    F.trim(amount_text).try_cast("decimal(24,8)"))
-    ok = amount.isNotNull() & code.isNotNull() & (code != "")
-    return F.when(c.isNotNull(), F.struct(F.when(ok, amount).alias("amount"), F.when(code != "", code).alias("code")))
+    text = F.trim(F.when(has_code, F.substring_index(c, ",", 1)).otherwise(c))
+    code = F.when(has_code, F.upper(F.trim(F.substring_index(c, ",", -1)))).when(c.isNotNull(), F.lit(default_code))
+    return F.when(is_numeric_text(text) & ~text.rlike("[NI]") & (code != ""), text), F.when(code != "", code)
+
+
+def parse_money(c: Column, default_code: str = "USD") -> Column:
+    """Money text to ``struct<amount, code>``, the amount rounded once, half up, to four decimals."""
+    amount, code = money_parts(c, default_code)
+    return F.when(c.isNotNull(), F.struct(amount.try_cast(MONEY["amount"].dataType).alias("amount"), code.alias("code")))
 
 
 def conform_declared(df: DataFrame, specs: list[FieldSpec], tz: str = "UTC") -> DataFrame:
@@ -407,7 +419,7 @@ def conform_declared(df: DataFrame, specs: list[FieldSpec], tz: str = "UTC") ->
     present = {f.name: f.dataType for f in df.schema.fields}
     cols, flags = [], []
     for s in specs:
-        target_type = spark_type(s)
+        target_type = spark_type(s, present.get(s.name))
         if s.name not in present:
             v = F.lit(None).cast(target_type)
             cols.append(v.alias(s.name))

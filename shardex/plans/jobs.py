@@ -171,7 +171,7 @@ def dynamic_documents(annotations: DataFrame, types: list[tuple[str, str, bool,
             v, _ = _coerce_scalar(c, src, item, tz)
             if multi:
                 v = F.when(v.isNotNull(), F.array(v))
-        cols.append(v.cast(spark_type(spec)).alias(column))
+        cols.append(v.cast(spark_type(spec, src)).alias(column))
         specs.append(spec)
     docs = corpus.select(*cols).withColumn("shard", shard_of(KEY, shards))
     return docs, specs

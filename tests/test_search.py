@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from decimal import Decimal
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from shardex.operators import index_build as IB
 from shardex.operators import search as S
+from shardex.operators.conform import FieldSpec, conform_declared
 from shardex.operators.geo_money import convert_currency, geo_distance, geo_grid_join, point_range, price_range_search
 
 REQ = "query_id bigint, kind string, field string, text string, op string, k int, must array<string>, should array<string>, must_not array<string>"
@@ -144,6 +149,31 @@ def test_money(spark):
     assert hits == [(1, "a"), (2, "b")]
 
 
+def test_money_is_rounded_once_and_keeps_every_digit(spark):
+    """Against exact fractions, for direct and inverse rates and amounts of up to 25 digits."""
+    rng = random.Random(4)
+    amounts = ["1.00004999999", "12345678901234567", "-0.000083333333333333333333", "1e3", ".5", "5.", "1e400", "1e-400", "99999999999999999999999", "0"]
+    amounts += [f"{rng.choice(['', '-'])}{rng.randrange(10 ** rng.randint(1, 14))}.{rng.randrange(10 ** rng.randint(1, 12))}" for _ in range(200)]
+    rates = {"JPY": ("EUR", "0.006"), "USD": ("EUR", "1.234567"), "EUR": ("GBP", "0.857143")}
+    table = spark.createDataFrame([(a, b, Decimal(r)) for a, (b, r) in rates.items()], "from_code string, to_code string, rate decimal(18,6)")
+    docs = spark.createDataFrame([(f"{a},{code}", f"{a},{code}") for a in amounts for code in ("JPY", "USD", "GBP", "EUR")], "id string, price_c string")
+    got = {r.id: r.amount for r in convert_currency(docs, table, "EUR", "price_c").collect()}
+    factor = {"JPY": Fraction("0.006"), "USD": Fraction("1.234567"), "GBP": 1 / Fraction("0.857143"), "EUR": 1}
+    for text, amount in got.items():
+        a, code = text.split(",")
+        exact = Fraction(a) * factor[code]
+        steps = int(abs(exact) * 10_000 + Fraction(1, 2))
+        want = None if steps >= 10**18 else Fraction(steps, 10_000) * (1 if exact >= 0 else -1)
+        assert (None if amount is None else Fraction(amount)) == want, text
+
+
+def test_decimals_survive_a_build(spark):
+    value = Decimal("1.123456789012345678901234")
+    df = spark.createDataFrame([(value, "2.123456789012")], "price decimal(30,24), text string")
+    got = conform_declared(df, [FieldSpec("price", "decimal"), FieldSpec("text", "decimal")]).first()
+    assert got.price == value and got.text == Decimal("2.123456789012")
+
+
 def test_bm25_without_broadcasts_matches(spark, index, monkeypatch):
     """Request tables too large to broadcast take shuffle joins and rank the same."""
     req = _req(spark, [(1, "bm25", "text", "red dog", None, 2, None, None, None),
