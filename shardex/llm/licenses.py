@@ -9,6 +9,7 @@ inside; a plain phrase counts only when all its words agree in place.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -104,11 +105,13 @@ class NoticeIndex:
             if agree >= (least - 1e-9) * whole and any(words[j : j + len(key)] == key for j in range(lo, hi - len(key) + 1)):
                 found.append((-min(agree / whole, 1.0), abs(last - first), lo, hi, i))
         # Rare words before and after a gap lead to the same notice; the place where most agrees stands for it.
-        kept: list[tuple[int, int, int, float]] = []
+        # Kept places of one notice don't overlap, so only the neighbours in text order can.
+        kept: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
         for share, _, lo, hi, i in sorted(found):
-            if all(i != k or hi <= a or b <= lo for a, b, k, _ in kept):
-                kept.append((lo, hi, i, -share))
-        return sorted((lo, hi - lo, self.entries[i][0], share, int(self.entries[i][4])) for lo, hi, i, share in kept)
+            before = bisect.bisect_left(kept[i], (lo,))
+            if all(hi <= a or b <= lo for a, b, _ in kept[i][max(before - 1, 0) : before + 1]):
+                kept[i].insert(before, (lo, hi, -share))
+        return sorted((lo, hi - lo, self.entries[i][0], share, int(self.entries[i][4])) for i, places in kept.items() for lo, hi, share in places)
 
 
 def scan_licenses(

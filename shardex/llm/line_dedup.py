@@ -164,12 +164,15 @@ def with_bitmaps(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", te
 
 
 def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """``docs`` with the lines of :func:`keep_bitmaps` applied to the text; the columns stay as they are."""
-    marked = with_bitmaps(docs, keep_bitmaps(docs, doc_id, text, min_chars, min_docs), doc_id, text)
+    """``docs`` with the lines of :func:`keep_bitmaps` applied to the text; all columns stay, whatever their names."""
+    bitmaps = keep_bitmaps(docs, doc_id, text, min_chars, min_docs)
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("hash"), F.struct(*docs.columns).alias("row"))
 
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, keeps: pd.Series) -> pd.Series:
         pairs = zip(texts, keeps, strict=True)
         return pd.Series([t if k is None else kept_lines(t.encode(), k)[1].decode() for t, k in pairs], dtype=object)
 
-    return marked.withColumn(text, shortened(F.col(text), F.col("_keep"))).select(*docs.columns)
+    marked = rows.join(bitmaps, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("version")), "left")
+    left = marked.select("row", shortened(F.col("row")[text], F.col("keep")).alias("left"))
+    return left.select(*[F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

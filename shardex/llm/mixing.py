@@ -132,9 +132,8 @@ def mix_sources(
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; the columns stay as they are."""
-    m = mix.filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("source").alias("_source"), F.col("copies").alias("_copies")
-    )
-    match = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")) & F.col(source).eqNullSafe(F.col("_source"))
-    return docs.join(m, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """``docs`` with each row as often as the mix takes it; all columns stay, whatever their names."""
+    taken = mix.filter("copies > 0").select("doc_id", "version", "source", "copies")
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.col(source).alias("of"), F.struct(*docs.columns).alias("row"))
+    match = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("version")) & F.col("of").eqNullSafe(F.col("source"))
+    return rows.join(taken, match).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -27,10 +27,11 @@ PIECES_PER_GROUP = 50_000
 
 
 class WordIds(dict):
-    """Token ids of text between blanks, as little-endian 32-bit numbers, remembered by word.
+    """Token ids of text, as little-endian 32-bit numbers, remembered by word.
 
-    The tokenizer drops white space and never joins across it, so ids of a text are the ids of
-    its words in order.  The memory is emptied when it holds ``limit`` words.
+    Where the tokenizer drops white space and case and parts words from punctuation, the ids of a text
+    are those of its words in order.  Other tokenizers encode whole texts.  The memory is emptied when
+    it holds ``limit`` words.
     """
 
     def __init__(self, tokenizer: str, limit: int = 700_000):
@@ -39,6 +40,8 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         self.model = self.tokenizer.model
+        whole, parts = (self.tokenizer.encode_batch(t, add_special_tokens=False) for t in (["Some words,\nAPART."], ["some", "words", ",", "apart", "."]))
+        self.by_word = whole[0].ids == [i for p in parts for i in p.ids]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
@@ -56,6 +59,8 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        if not self.by_word:
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -87,14 +87,13 @@ def score_quality(
     """``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better) and ``predicted``, one row per row.
 
     The model learns from at most ``per_class`` labelled documents of each class, never from held-out
-    ones, and from the share of each class among all other labels.  If one class is missing, every
-    text gets that share.  Null and empty texts are scored by their counts of 0.
+    ones, and from the share of each class among all other labels.  If one class is missing, or
+    nothing in the counts tells the classes apart, every text gets that share.  Null and empty texts are scored by their counts of 0.
     """
     odds = log_odds(labels, "quality", doc_id)
     x, y = sample_statistics(docs, labels, "quality", per_class, doc_id, text)
     score = 1 / (1 + F.exp(F.lit(-odds)))
-    if len(set(y.tolist())) == 2:
-        rules = candidate_rules(x, y)
+    if len(set(y.tolist())) == 2 and (rules := candidate_rules(x, y)):
         weights, intercept = lasso_logistic(np.stack([_meets(x, r) for r in rules], 1).astype(float), y, PENALTY)
         sampled = np.log(y.mean() / (1 - y.mean()))
         score = score_column(rules, weights, intercept + float(odds - sampled))

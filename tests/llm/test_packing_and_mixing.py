@@ -118,3 +118,15 @@ def test_empty_table_mixes_to_nothing(spark):
 
 def test_tokenizer_definition_is_json(tokenizer):
     assert json.loads(tokenizer)["model"]["type"] == "BPE"
+
+
+def test_other_tokenizers_encode_whole_texts():
+    from tokenizers import Tokenizer
+
+    from shardex.llm.queries import tokenizer_definition
+
+    for name, by_word in (("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)):
+        ids, library = P.WordIds(tokenizer_definition(name=name)), Tokenizer.from_str(tokenizer_definition(name=name))
+        assert ids.by_word == by_word
+        for text in ("Two words,  more.\n\nAnd 12 LAST", " x", ""):
+            assert np.frombuffer(ids.of(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
