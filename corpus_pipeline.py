@@ -32,8 +32,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; rows that share an id stay together."""
-    first = near_duplicate_groups(docs, shingle=3, radius=2).select(F.col("component_id").alias("_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    first = near_duplicate_groups(docs, shingle=3, radius=2).select("component_id").distinct()
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(first, F.col("id").eqNullSafe(F.col("component_id")), "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
