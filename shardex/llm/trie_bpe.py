@@ -33,7 +33,7 @@ class Merges:
     """The merge rules of a byte-pair encoding, by the two tokens that each rule joins."""
 
     def __init__(self, vocab: dict[str, int], rules: Iterable, suffix: str = ""):
-        self.vocab, self.suffix = vocab, suffix
+        self.suffix = suffix
         self.rank: dict[tuple[int, int], int] = {}
         self.made = dict.fromkeys(vocab.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
@@ -46,6 +46,9 @@ class Merges:
             self.rank[pair], self.made[token], self.parts[token] = rank, rank, pair
         self.size = {t: len(word.removesuffix(suffix)) if suffix else len(word) for word, t in vocab.items()}
         self.longest = max(self.size.values())
+        # Tokens that end a word, without the mark for that, and all others; without such a mark any token can do both.
+        self.closing = {w.removesuffix(suffix): t for w, t in vocab.items() if w.endswith(suffix)} if suffix else vocab
+        self.inner = {w: t for w, t in vocab.items() if not w.endswith(suffix)} if suffix else vocab
         self.part = functools.lru_cache(1 << 18)(self.part)
         self.whole = functools.lru_cache(None)(self.whole)
 
@@ -84,16 +87,21 @@ class Merges:
         finally:
             self.rank[left, right] = rule
 
-    def last_token(self, word: str, end: int, before: array, closed: bool) -> int:
+    def last_token(self, word: str, end: int, before: array, tokens: dict[str, int]) -> int:
         """The last token of ``word[:end]``; ``before`` holds those of all shorter beginnings.
 
         There is only one, so the likeliest are tried first: those that start where the last token of
         the beginning before this one does, or later.
         """
+        get, part = tokens.get, self.part
         likely = end - 1 - self.size[before[end - 1]] if end > 1 else 0
-        for start in itertools.chain(range(likely, end), range(likely - 1, max(-1, end - 1 - self.longest), -1)):
-            token = self.vocab.get(word[start:end] + self.suffix if closed else word[start:end])
-            if token is not None and self.size[token] == end - start and (self.part(before[start], token) if start else self.whole(token)):
+        for start in range(likely, end):
+            token = get(word[start:end])
+            if token is not None and (part(before[start], token) if start else self.whole(token)):
+                return token
+        for start in range(likely - 1, max(-1, end - 1 - self.longest), -1):
+            token = get(word[start:end])
+            if token is not None and (part(before[start], token) if start else self.whole(token)):
                 return token
         raise ValueError(f"no token for {word[end - 1:end]!r}")
 
@@ -113,10 +121,10 @@ class Merges:
                 shared += 1
             del path[shared + 1 :]
             for end in range(len(path), len(word) + (not self.suffix)):
-                path.append(self.last_token(word, end, path, False))
+                path.append(self.last_token(word, end, path, self.inner))
             at, ids = len(word), []
             while at:
-                token = self.last_token(word, at, path, True) if self.suffix and not ids else path[at]
+                token = self.last_token(word, at, path, self.closing) if self.suffix and not ids else path[at]
                 ids.append(token)
                 at -= self.size[token]
             yield word, ids[::-1]
