@@ -87,7 +87,7 @@ class Merges:
         finally:
             self.rank[left, right] = rule
 
-    def last_token(self, word: str, end: int, before: array, tokens: dict[str, int]) -> int:
+    def last_token(self, word: str, end: int, before: list[int], tokens: dict[str, int]) -> int:
         """The last token of ``word[:end]``; ``before`` holds those of all shorter beginnings.
 
         There is only one, so the likeliest are tried first: those that start where the last token of
@@ -95,11 +95,7 @@ class Merges:
         """
         get, part = tokens.get, self.part
         likely = end - 1 - self.size[before[end - 1]] if end > 1 else 0
-        for start in range(likely, end):
-            token = get(word[start:end])
-            if token is not None and (part(before[start], token) if start else self.whole(token)):
-                return token
-        for start in range(likely - 1, max(-1, end - 1 - self.longest), -1):
+        for start in itertools.chain(range(likely, end), range(likely - 1, max(-1, end - 1 - self.longest), -1)):
             token = get(word[start:end])
             if token is not None and (part(before[start], token) if start else self.whole(token)):
                 return token
@@ -112,23 +108,29 @@ class Merges:
         ``path`` holds the last tokens from the root to the current place, and the next word keeps
         as much of it as it shares.
         """
-        path, previous = array("i", [-1]), ""
-        for word in sorted(set(words)):
+        path, previous, ordered = [-1], "", sorted(set(words))
+        size, get, part, last_token, inner, suffix = self.size, self.inner.get, self.part, self.last_token, self.inner, self.suffix
+        for word in ordered:
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
             del path[shared + 1 :]
-            for end in range(len(path), len(word) + (not self.suffix)):
-                path.append(self.last_token(word, end, path, self.inner))
+            for end in range(len(path), len(word) + (not suffix)):
+                # Most often the next character is a token of its own.
+                token = get(word[end - 1])
+                if end == 1 or token is None or not part(path[-1], token):
+                    token = last_token(word, end, path, inner)
+                path.append(token)
             at, ids = len(word), []
             while at:
-                token = self.last_token(word, at, path, self.closing) if self.suffix and not ids else path[at]
+                token = last_token(word, at, path, self.closing) if suffix and not ids else path[at]
                 ids.append(token)
-                at -= self.size[token]
-            yield word, ids[::-1]
-            previous = word if not self.suffix else word[:-1]
+                at -= size[token]
+            ids.reverse()
+            yield word, ids
+            previous = word[:-1] if suffix else word
 
 
 class TrieEncoder:
@@ -177,7 +179,7 @@ class TrieEncoder:
         distinct = set(itertools.chain.from_iterable(split.values())).difference(self.added)
         ids = {word: array("i", found).tobytes() for word, found in self.merges.encode_words(distinct)}
         ids |= {word: array("i", [i]).tobytes() for word, i in self.added.items()}
-        return {piece: b"".join(map(ids.__getitem__, words)) for piece, words in split.items()}
+        return {piece: ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]) for piece, words in split.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit numbers."""
