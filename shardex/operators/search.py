@@ -17,6 +17,7 @@ from shardex.functions.ranking import broadcast_if_small, global_rank, is_small,
 from shardex.functions.scalars import lower_simple
 from shardex.operators.analysis import path_prefixes, std_array, ws_array
 from shardex.operators.index_build import KEY, SearchIndex
+from shardex.session import ensure_checkpoint_dir
 
 K1 = 1.2
 B = 0.75
@@ -89,9 +90,13 @@ def rank_bm25(
 
 
 def rank_multi_field(
-    index: SearchIndex, requests: DataFrame, boosts: dict[str, float], tie: float = 0.0, default_k: int = DEFAULT_K
+    index: SearchIndex, requests: DataFrame, boosts: dict[str, float], tie: float = 0.0, default_k: int = DEFAULT_K, min_match: int = 1
 ) -> DataFrame:
-    """Each query term takes its best boosted field score plus ``tie`` times the others."""
+    """Each query term takes its best boosted field score plus ``tie`` times the others.
+
+    A document must hold at least ``min_match`` distinct words of the request, in any of the fields; a
+    request of fewer words needs all of them.
+    """
     qt = query_terms(requests, field_col=None)
     field_boost = F.explode(F.map_entries(F.create_map(*[x for f, b in boosts.items() for x in (F.lit(f), F.lit(float(b)))])))
     per_field = qt.select("query_id", "term", "qpos", field_boost.alias("fb")).select(
@@ -104,8 +109,29 @@ def rank_multi_field(
         F.max("s").alias("best"), F.sum("s").alias("total"), F.max("qtf").alias("qtf")
     )
     term_score = (F.col("best") + F.lit(tie) * (F.col("total") - F.col("best"))) * F.col("qtf")
-    scores = per_term.groupBy("query_id", KEY).agg(F.sum(term_score).alias("score"))
-    return _ranked(scores, requests, default_k)
+    scores = per_term.groupBy("query_id", KEY).agg(F.sum(term_score).alias("score"), F.count("*").alias("n_held"))
+    if min_match > 1:
+        asked = qt.groupBy("query_id").agg(F.least(F.count_distinct("term"), F.lit(min_match)).alias("needed"))
+        scores = scores.join(broadcast_if_small(asked), "query_id").filter(F.col("n_held") >= F.col("needed"))
+    return _ranked(scores.select("query_id", KEY, "score"), requests, default_k)
+
+
+def count_by_min_match(index: SearchIndex, requests: DataFrame, fields: list[str]) -> DataFrame:
+    """How many documents each request finds (``n_found``) if they must hold at least ``min_match`` of its words.
+
+    One row for each ``min_match`` from 1 to the request's number of distinct words.  A document holds a
+    word if any of the fields does.
+    """
+    words = query_terms(requests, field_col=None).select("query_id", "term").distinct()
+    wanted = words.select("query_id", "term", F.explode(F.array(*map(F.lit, fields))).alias("field"))
+    holders = index.postings_for(wanted).filter(F.col("field").isin(fields)).select("term", KEY).distinct()
+    held = holders.join(broadcast_if_small(words), "term").groupBy("query_id", KEY).agg(F.count("*").cast("int").alias("n"))
+    # Documents are counted by how many words they hold first, so only these few counts are repeated.
+    found = held.groupBy("query_id", "n").agg(F.count("*").alias("docs")).select("query_id", F.explode(F.sequence(F.lit(1), "n")).alias("min_match"), "docs")
+    found = found.groupBy("query_id", "min_match").agg(F.sum("docs").alias("n_found"))
+    asked = words.groupBy("query_id").agg(F.count("*").cast("int").alias("n"))
+    asked = asked.select("query_id", F.explode(F.sequence(F.lit(1), "n")).alias("min_match"))
+    return asked.join(found, ["query_id", "min_match"], "left").select("query_id", "min_match", F.coalesce("n_found", F.lit(0)).cast("bigint").alias("n_found"))
 
 
 def match_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
@@ -282,25 +308,32 @@ def wildcard_to_like(c: Column) -> Column:
 def match_wildcard(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Documents holding a term that fits a wildcard pattern; ``n_terms`` distinct matching terms.
 
-    Patterns are matched against the term dictionary (one row per distinct term), not the
-    postings, and only matching terms are joined to the postings.  A pattern meets only the terms
-    that share its fixed beginning or, failing that, its fixed ending (``ANCHOR`` characters at
-    most); one that starts and ends with a wildcard has to meet its field's whole dictionary.
+    Patterns are matched against the distinct terms, and only matching terms are looked up in the
+    documents.  A pattern meets only the terms that share an anchor with it: up to ``ANCHOR`` fixed
+    characters at its start, at its end or, as in ``*abc*``, between two wildcards, wherever it has most.
     """
     text = lower_simple("text")
+
+    def anchor(mark: str, fixed: Column) -> Column:
+        return F.struct(F.length(fixed).alias("size"), F.concat(F.lit(mark), fixed).alias("anchor"))
+
     head, tail = F.regexp_extract(text, r"\A[^*?]*", 0), F.regexp_extract(text, r"[^*?]*\z", 0)
-    anchor = F.when(head != "", F.concat(F.lit("^"), F.substring(head, 1, ANCHOR))).otherwise(
-        F.concat(F.lit("$"), F.right(tail, F.lit(ANCHOR)))
-    )
-    pats = requests.filter(F.col("text").isNotNull()).select("query_id", "field", wildcard_to_like(text).alias("pattern"), anchor.alias("anchor"))
-    sizes = [F.lit(n) for n in range(ANCHOR + 1)]
-    anchors = F.array_distinct(F.array(
-        *(F.concat(F.lit("^"), F.left("term", n)) for n in sizes[1:]), *(F.concat(F.lit("$"), F.right("term", n)) for n in sizes)
-    ))
-    terms = index.terms.select("field", "term", F.explode(anchors).alias("anchor"))
-    matched = terms.join(broadcast_if_small(pats), ["field", "anchor"]).filter(F.expr("term like pattern"))
-    matched = matched.select("query_id", "field", "term")
-    hits = index.postings.select("field", "term", KEY).join(matched, ["field", "term"])
+    inner = F.transform(F.split(text, "[*?]"), lambda run: anchor("*", F.left(run, F.lit(ANCHOR))))
+    best = F.greatest(anchor("^", F.left(head, F.lit(ANCHOR))), anchor(">", F.right(tail, F.lit(ANCHOR))), F.array_max(inner))
+    pats = requests.filter(F.col("text").isNotNull()).select("query_id", "field", wildcard_to_like(text).alias("pattern"), best["anchor"].alias("anchor"))
+    pats = broadcast_if_small(pats)
+
+    def pieces(size: int) -> Column:
+        starts = F.when(F.length("term") >= size, F.sequence(F.lit(1), F.length("term") - size + 1))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.concat(F.lit("*"), F.substring("term", at, F.lit(size))))
+
+    sizes = range(1, ANCHOR + 1)
+    ends = F.array(F.lit("^"), *(F.concat(F.lit("^"), F.left("term", F.lit(n))) for n in sizes), *(F.concat(F.lit(">"), F.right("term", F.lit(n))) for n in sizes))
+    terms = (index.terms if index.tokens is None else index.tokens).select("field", "term").distinct()
+    terms = terms.select("field", "term", F.explode(F.array_distinct(F.concat(ends, *map(pieces, sizes)))).alias("anchor"))
+    ensure_checkpoint_dir(terms.sparkSession)
+    matched = terms.join(pats, ["field", "anchor"]).filter(F.expr("term like pattern")).select("query_id", "field", "term").checkpoint()
+    hits = index.postings_for(matched).select("field", "term", KEY).join(broadcast_if_small(matched), ["field", "term"])
     return hits.groupBy("query_id", KEY).agg(F.count_distinct("term").alias("n_terms"))
 
 

@@ -505,6 +505,12 @@ def rank_multi_field(spark: SparkSession, folder: str) -> DataFrame:
     return S.rank_multi_field(index, req, {"title_t": 2.0, "body_txt_en": 1.0}, 0.0)
 
 
+def report_min_match(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents each ranked search still finds as more of its words are required in title or body."""
+    index = IB.SearchIndex.from_corpus(annotations_corpus(spark, folder, SEARCH_FIELDS_MAIN), SEARCH_FIELDS_MAIN)
+    return S.count_by_min_match(index, _requests(spark, folder, "bm25"), ["title_t", "body_txt_en"])
+
+
 def match_phrase(spark: SparkSession, folder: str) -> DataFrame:
     req = _requests(spark, folder, "phrase")
     return S.match_phrase(search_index(spark, folder, req), req)
@@ -1305,6 +1311,20 @@ SELECT s.query_id, CAST(s.r AS INTEGER) AS rank, s.id, s.score FROM ranked s JOI
 WHERE s.r <= coalesce(req.k, 10)
 """
 
+REPORT_MIN_MATCH_SQL = f"""
+WITH {_CORPUS},
+words AS (
+  SELECT DISTINCT query_id, lower(unnest(regexp_extract_all(text, '{_P}'))) AS term
+  FROM search_requests WHERE kind = 'bm25' AND text IS NOT NULL),
+holders AS (
+  SELECT DISTINCT id, lower(unnest(regexp_extract_all(v, '{_P}'))) AS term
+  FROM (SELECT id, title_t AS v FROM corpus UNION ALL SELECT id, body_txt_en FROM corpus) WHERE v IS NOT NULL),
+held AS (SELECT query_id, id, count(*) AS n FROM words JOIN holders USING (term) GROUP BY query_id, id),
+asked AS (SELECT query_id, unnest(range(1, count(*) + 1)) AS m FROM words GROUP BY query_id)
+SELECT a.query_id, CAST(a.m AS INTEGER) AS min_match, count(h.id) AS n_found
+FROM asked a LEFT JOIN held h ON h.query_id = a.query_id AND h.n >= a.m GROUP BY a.query_id, a.m
+"""
+
 SHARD_MANIFEST_SQL = """
 WITH docs AS (SELECT DISTINCT doc_id FROM stat_records WHERE doc_id IS NOT NULL)
 SELECT CAST((('0x' || substr(md5(doc_id), 1, 8))::BIGINT) % 100 AS INTEGER) AS shard,

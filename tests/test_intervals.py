@@ -46,7 +46,7 @@ def _index(spark, words):
 
 def test_wildcards_match_like_a_plain_comparison(spark):
     words = ["a", "ab", "abc", "abcd", "xabc", "b", "cab", "gene", "genes", "eugene", "%_", "é"]
-    patterns = ["*", "a*", "*c", "abc", "a?c", "abcd*", "*abc*", "?", "*gene", "gen*s", "%*", "?_", "é*", "zz*", "*abcd", ""]
+    patterns = ["*", "a*", "*c", "abc", "a?c", "abcd*", "*abc*", "?", "*gene", "gen*s", "%*", "?_", "é*", "zz*", "*abcd", "", "*bc*", "*b?d*", "?en*", "*e*e*", "*_*", "a*ene*", "*xyz*", "??"]
     asked = spark.createDataFrame(list(enumerate(patterns)), "query_id int, text string").withColumn("field", F.lit("t"))
     got = {(r["query_id"], r["id"]) for r in S.match_wildcard(_index(spark, words), asked).collect()}
     assert got == {(i, w) for i, p in enumerate(patterns) for w in words if fnmatch.fnmatchcase(w, p)}
@@ -59,9 +59,9 @@ def _plan(df) -> str:
 def test_plans_hold_no_nested_loops(spark):
     docs = spark.createDataFrame([("a", 1.0, "1,2", "3,USD")], "id string, n double, grid_point string, price_c string")
     ranges = spark.createDataFrame(
-        [(1, "n", "0", "2", True, True), (2, "price_c", "1", "5", True, True)],
-        "request_id int, field string, lo string, hi string, lo_inclusive boolean, hi_inclusive boolean",
-    ).withColumn("currency", F.lit("USD"))
+        [(1, "n", "0", "2", True, True, "USD"), (2, "price_c", "1", "5", True, True, "USD")],
+        "request_id int, field string, lo string, hi string, lo_inclusive boolean, hi_inclusive boolean, currency string",
+    )
     boxes = spark.createDataFrame([(1, "grid_point", 0.0, 3.0, 0.0, 3.0)], "request_id int, field string, south double, north double, west double, east double")
     rates = spark.createDataFrame([("EUR", "USD", 1.1)], "from_code string, to_code string, rate double")
     searches = [

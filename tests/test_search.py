@@ -56,6 +56,24 @@ def test_bm25_top_k_and_filter(spark, index):
     assert [r["id"] for r in S.rank_bm25(index, req, allowed=allowed).collect()] == ["d3"]
 
 
+def test_minimum_match_equals_brute_force(spark):
+    docs = {"a": ("red fox", "runs"), "b": ("red", "Red red"), "c": (None, "fox red den"), "d": ("den", None), "e": ("", "owl")}
+    asked = {1: "red fox", 2: "Red RED", 3: "fox den red", 4: "newt", 5: None, 6: "..."}
+    corpus = spark.createDataFrame([(k, *v) for k, v in docs.items()], "id string, title string, body string")
+    found = IB.SearchIndex.from_corpus(corpus, ["title", "body"])
+    req = spark.createDataFrame([(i, "title", t, None) for i, t in asked.items()], "query_id int, field string, text string, k int")
+    held = {k: {w.lower() for v in values if v for w in v.split()} for k, values in docs.items()}
+    words = {i: {w for w in (t or "").lower().split() if w.isalpha()} for i, t in asked.items()}
+    want = {(i, m): sum(len(w & h) >= m for h in held.values()) for i, w in words.items() for m in range(1, len(w) + 1)}
+    got = S.count_by_min_match(found, req, ["title", "body"]).collect()
+    assert len(got) == len(want) and {(r.query_id, r.min_match): r.n_found for r in got} == want
+    for least in (1, 2, 3):
+        ranked = S.rank_multi_field(found, req, {"title": 2.0, "body": 1.0}, min_match=least).collect()
+        assert {(r.query_id, r.id) for r in ranked} == {
+            (i, k) for i, w in words.items() for k, h in held.items() if w and len(w & h) >= min(least, len(w))
+        }
+
+
 def test_boolean_terms(spark, index):
     req = _req(spark, [(1, "terms", "text", None, "AND", None, ["red", "DOG"], [], []),
                        (2, "terms", "text", None, "OR", None, [], ["dog"], ["red"]),
