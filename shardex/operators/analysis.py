@@ -218,6 +218,38 @@ def normalize_german(tokens: DataFrame) -> DataFrame:
     return tokens.withColumn("term", F.translate(F.regexp_replace("term", "ß", "ss"), GERMAN_UMLAUTS, GERMAN_BASE))
 
 
+# Letters written in several ways, each line with its plain forms below it; letters beyond those are dropped.
+ARABIC_VARIANTS = "آأإىة" + "ـ" + "\u064b\u064c\u064d\u064e\u064f\u0650\u0651\u0652"
+ARABIC_PLAIN = "ااايه"
+PERSIAN_VARIANTS = "یےکۀہ" + "\u0654"
+PERSIAN_PLAIN = "ييكهه"
+# Devanagari independent vowels and vowel signs (long or open to plain), letters with a dot, and the
+# nasal sign; the dot itself, the sign for a missing vowel and joiners are dropped.
+HINDI_VARIANTS = "ऍऎऐऑऒऔआईऊॠॡ" + "\u0945\u0946\u0948\u0949\u094a\u094c\u0940\u0942\u0944\u0963" + "\u0929\u0931\u0934\u0958\u0959\u095a\u095b\u095c\u095d\u095e\u095f" + "\u0901" + "\u093c\u094d\u200c\u200d"
+HINDI_PLAIN = "एएएओओओअइउऋऌ" + "\u0947\u0947\u0947\u094b\u094b\u094b\u093f\u0941\u0943\u0962" + "नरळकखगजडढफय" + "\u0902"
+
+
+def normalize_letters(tokens: DataFrame, lang: str) -> DataFrame:
+    """Write Arabic, Persian (``fa``) and Hindi words with one form of each letter; empty terms are dropped."""
+    term = F.col("term")
+    if lang == "hi":
+        # A vowel put together from the letter A and a sign, then N without a vowel, which is the nasal sign.
+        term = F.regexp_replace(term, "अ[\u093e]", "आ")
+        term = F.regexp_replace(F.regexp_replace(term, "[अआ][\u0949\u094b\u094c]", "ओ"), "न\u094d", "\u0902")
+        term = F.translate(term, HINDI_VARIANTS, HINDI_PLAIN)
+    else:
+        term = F.translate(term, ARABIC_VARIANTS, ARABIC_PLAIN)
+        term = F.translate(term, PERSIAN_VARIANTS, PERSIAN_PLAIN) if lang == "fa" else term
+    return tokens.withColumn("term", term).filter(F.col("term") != "")
+
+
+def map_listed(tokens: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Replace terms listed as ``word`` by their ``mapped`` form; of several forms the first in order counts."""
+    table = broadcast_if_small(mapped.groupBy(F.col("word").alias("_word")).agg(F.min("mapped").alias("_mapped")))
+    found = tokens.join(table, F.col("term") == F.col("_word"), "left")
+    return found.withColumn("term", F.coalesce("_mapped", "term")).drop("_word", "_mapped")
+
+
 def clean_tokens(tokens: DataFrame, pattern: str = "[^a-z]", replacement: str = "", min_len: int = 2, max_len: int = 18) -> DataFrame:
     """Rewrite terms by a pattern, trim them and keep those within a length range."""
     t = F.trim(F.regexp_replace("term", pattern, replacement))

@@ -59,6 +59,28 @@ def spelling_variants(values: DataFrame, lists: Lists, key: str = "id") -> DataF
     return terms.groupBy("term").agg(F.count_distinct(key).alias("n_docs"), F.array_sort(F.collect_set("spelling")).alias("spellings"))
 
 
+def _other_language(values: DataFrame, lang: str, lists: Lists, keys: list[str]) -> DataFrame:
+    """Words of a language without a stemmer here: articles, case, letter forms, stop words and listed stems.
+
+    The lists are named for the language: ``articles_it``, ``stop_it``; ``hyphenations_ga`` holds the
+    prefixes that Irish sets before a hyphen, ``stem_override_nl`` Dutch words with their stems.
+    """
+    if lang == "fa":  # the zero-width non-joiner parts words
+        values = values.withColumn("value", F.translate("value", "\u200c", " "))
+    tokens = A.tokenize_standard(values, keys)
+    if lang in ("it", "ca", "ga"):
+        tokens = A.strip_elision(tokens, lists.words(f"articles_{lang}"))
+    if lang == "ga":
+        tokens = A.remove_stopwords(tokens, lists.words("hyphenations_ga"))
+    tokens = _lower(tokens, lang)
+    if lang in ("fa", "hi"):
+        tokens = A.normalize_letters(tokens, lang)
+    tokens = A.remove_stopwords(tokens, lists.words(f"stop_{lang}"))
+    if lang == "ar":
+        return A.normalize_letters(tokens, lang)
+    return A.map_listed(tokens, lists.word_lists.filter(F.col("list_name") == "stem_override_nl")) if lang == "nl" else tokens
+
+
 def analyze(values: DataFrame, field_type: str, lists: Lists, side: str = "index", keys: list[str] = KEYS) -> DataFrame:
     """Tokens of one field type's values: ``keys, field, value_idx, pos, term``."""
     t = field_type
@@ -121,9 +143,7 @@ def analyze(values: DataFrame, field_type: str, lists: Lists, side: str = "index
         tokens = A.remove_stopwords(_lower(tokens), lists.words("stop_es"))
         return stem_tokens(tokens, "light", "es")
     if t.startswith("text_"):
-        lang = t[len("text_"):]
-        tokens = _lower(tokens, lang)
-        return A.remove_stopwords(tokens, lists.words(f"stop_{lang}"))
+        return _other_language(values, t[len("text_"):], lists, keys)
     return _lower(tokens)
 
 
