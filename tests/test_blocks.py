@@ -45,3 +45,8 @@ def answers(df, *columns):
 
 def test_ranked_search(index, texts):
     assert answers(S.rank_bm25(index, texts), "query_id", "rank", "id") == [(1, 1, "d2"), (1, 2, "d4"), (2, 1, "d1"), (2, 2, "d4")]
+
+
+def test_filtered_ranked_search(index, texts, corpus):
+    allowed = corpus.filter(F.col("id").isin("d1", "d5")).select("id")
+    assert answers(S.rank_bm25(index, texts, allowed=allowed), "query_id", "rank", "id") == [(1, 1, "d1"), (1, 2, "d5"), (2, 1, "d1")]
