@@ -50,3 +50,8 @@ def test_ranked_search(index, texts):
 def test_filtered_ranked_search(index, texts, corpus):
     allowed = corpus.filter(F.col("id").isin("d1", "d5")).select("id")
     assert answers(S.rank_bm25(index, texts, allowed=allowed), "query_id", "rank", "id") == [(1, 1, "d1"), (1, 2, "d5"), (2, 1, "d1")]
+
+
+def test_ranked_search_over_fields(index, texts):
+    found = S.rank_multi_field(index, texts, {"title": 2.0, "text": 1.0}, min_match=2)
+    assert answers(found, "query_id", "id") == [(1, "d2"), (1, "d5"), (2, "d1"), (2, "d4")]
