@@ -55,3 +55,9 @@ def test_filtered_ranked_search(index, texts, corpus):
 def test_ranked_search_over_fields(index, texts):
     found = S.rank_multi_field(index, texts, {"title": 2.0, "text": 1.0}, min_match=2)
     assert answers(found, "query_id", "id") == [(1, "d2"), (1, "d5"), (2, "d1"), (2, "d4")]
+
+
+def test_tags_of_ranked_search(index, texts, corpus):
+    found = S.search_with_facets(index, corpus, texts, "tags")
+    assert answers(found, "query_id", "rank", "value", "n") == [
+        (1, 1, "x", 2), (1, 2, "d2", 1), (1, 3, "d4", 1), (2, 1, "x", 2), (2, 2, "d1", 1), (2, 3, "d4", 1)]
