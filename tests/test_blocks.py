@@ -61,3 +61,8 @@ def test_tags_of_ranked_search(index, texts, corpus):
     found = S.search_with_facets(index, corpus, texts, "tags")
     assert answers(found, "query_id", "rank", "value", "n") == [
         (1, 1, "x", 2), (1, 2, "d2", 1), (1, 3, "d4", 1), (2, 1, "x", 2), (2, 2, "d1", 1), (2, 3, "d4", 1)]
+
+
+def test_ranked_search_over_analysed_terms(index, texts):
+    terms = S.query_terms(texts).withColumn("term", F.when(F.col("term") == "fox", "far").otherwise(F.col("term")))
+    assert answers(S.rank_bm25(index, texts, terms=terms), "query_id", "rank", "id") == [(1, 1, "d2"), (1, 2, "d4"), (2, 1, "d3")]
