@@ -66,3 +66,9 @@ def test_tags_of_ranked_search(index, texts, corpus):
 def test_ranked_search_over_analysed_terms(index, texts):
     terms = S.query_terms(texts).withColumn("term", F.when(F.col("term") == "fox", "far").otherwise(F.col("term")))
     assert answers(S.rank_bm25(index, texts, terms=terms), "query_id", "rank", "id") == [(1, 1, "d2"), (1, 2, "d4"), (2, 1, "d3")]
+
+
+def test_phrases(spark, index):
+    req = spark.createDataFrame([(i, "text", t, None, None, None, None, None) for i, t in enumerate(["fox red", "red dog", "red red", "dog", "dog cat"])], REQ)
+    assert answers(S.match_phrase(index, req), "query_id", "id", "n_matches") == [
+        (0, "d4", 2), (1, "d2", 1), (1, "d4", 1), (2, "d2", 1), (3, "d2", 1), (3, "d3", 1), (3, "d4", 1), (3, "d5", 1)]
