@@ -72,3 +72,8 @@ def test_phrases(spark, index):
     req = spark.createDataFrame([(i, "text", t, None, None, None, None, None) for i, t in enumerate(["fox red", "red dog", "red red", "dog", "dog cat"])], REQ)
     assert answers(S.match_phrase(index, req), "query_id", "id", "n_matches") == [
         (0, "d4", 2), (1, "d2", 1), (1, "d4", 1), (2, "d2", 1), (3, "d2", 1), (3, "d3", 1), (3, "d4", 1), (3, "d5", 1)]
+
+
+def test_counts_by_minimum_match(index, texts):
+    found = S.count_by_min_match(index, texts, ["text", "title"])
+    assert answers(found, "query_id", "min_match", "n_found") == [(1, 1, 5), (1, 2, 3), (2, 1, 2)]
