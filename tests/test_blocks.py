@@ -77,3 +77,13 @@ def test_phrases(spark, index):
 def test_counts_by_minimum_match(index, texts):
     found = S.count_by_min_match(index, texts, ["text", "title"])
     assert answers(found, "query_id", "min_match", "n_found") == [(1, 1, 5), (1, 2, 3), (2, 1, 2)]
+
+
+@pytest.fixture
+def clauses(spark):
+    rows = [("OR", ["red"], ["fox"], ["blue"]), ("AND", ["red"], ["fox", "dog"], None), ("OR", None, ["fox", "blue"], ["runs"]), ("OR", None, None, ["red"])]
+    return spark.createDataFrame([(i, "text", None, op, None, *c) for i, (op, *c) in enumerate(rows)], REQ)
+
+
+def test_boolean_search(index, clauses):
+    assert answers(S.match_terms(index, clauses), "query_id", "id") == [(0, "d1"), (0, "d2"), (0, "d4"), (1, "d4"), (2, "d1"), (2, "d4")]
