@@ -87,3 +87,9 @@ def clauses(spark):
 
 def test_boolean_search(index, clauses):
     assert answers(S.match_terms(index, clauses), "query_id", "id") == [(0, "d1"), (0, "d2"), (0, "d4"), (1, "d4"), (2, "d1"), (2, "d4")]
+
+
+def test_boolean_search_by_chain(spark, corpus, index, clauses):
+    lists = Lists(spark.createDataFrame([], "list_name string, word string, value string"), spark.createDataFrame([], "rule_id bigint, kind string, terms array<string>, replacement array<string>"))
+    found = match_words(corpus, clauses, {"text": "text_fr"}, lists)
+    assert answers(found, "query_id", "id") == [(0, "d1"), (0, "d2"), (0, "d4"), (1, "d4"), (2, "d1"), (2, "d4")]
