@@ -93,3 +93,11 @@ def test_boolean_search_by_chain(spark, corpus, index, clauses):
     lists = Lists(spark.createDataFrame([], "list_name string, word string, value string"), spark.createDataFrame([], "rule_id bigint, kind string, terms array<string>, replacement array<string>"))
     found = match_words(corpus, clauses, {"text": "text_fr"}, lists)
     assert answers(found, "query_id", "id") == [(0, "d1"), (0, "d2"), (0, "d4"), (1, "d4"), (2, "d1"), (2, "d4")]
+
+
+def test_ranges_find_a_document_once(spark):
+    docs = spark.createDataFrame([("a", [1.0, 2.0, 2.0, 7.0]), ("b", [5.0, None]), ("c", None), ("d", [float("nan"), 3.0])], "id string, v array<double>")
+    rows = [(1, "1", "7", True, True), (2, "2", None, False, True), (3, None, "2", True, False), (4, "6", "2", True, True)]
+    req = spark.createDataFrame([(i, "v", *r) for i, *r in rows], "request_id bigint, field string, lo string, hi string, lo_inclusive boolean, hi_inclusive boolean")
+    found = S.filter_range(docs, req, "v", F.col("v"), text_to_double, is_array=True)
+    assert answers(found, "request_id", "id") == [(1, "a"), (1, "b"), (1, "d"), (2, "a"), (2, "b"), (2, "d"), (3, "a")]
