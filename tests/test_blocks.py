@@ -101,3 +101,13 @@ def test_ranges_find_a_document_once(spark):
     req = spark.createDataFrame([(i, "v", *r) for i, *r in rows], "request_id bigint, field string, lo string, hi string, lo_inclusive boolean, hi_inclusive boolean")
     found = S.filter_range(docs, req, "v", F.col("v"), text_to_double, is_array=True)
     assert answers(found, "request_id", "id") == [(1, "a"), (1, "b"), (1, "d"), (2, "a"), (2, "b"), (2, "d"), (3, "a")]
+
+
+def test_counts_of_mixed_searches(spark, index, texts):
+    paths = spark.createDataFrame([("a", "/x/y"), ("b", "/x"), ("c", "/x//y/"), ("d", None)], "id string, path string")
+    wanted = spark.createDataFrame([(5, "/x", "path"), (6, "/x/y/z", "path")], "query_id bigint, text string, kind string")
+    below, above = S.match_path_below(paths, wanted, "path"), S.match_path_above(paths, wanted, "path")
+    assert [i for q, i in answers(below, "query_id", "id") if q == 5][:2] == ["a", "b"]
+    assert answers(above, "query_id", "id")[:3] == [(5, "b"), (6, "a"), (6, "b")]
+    found = S.match_any_term(index, texts)
+    assert answers(found, "query_id", "id") == [(1, "d1"), (1, "d2"), (1, "d3"), (1, "d4"), (1, "d5"), (2, "d1"), (2, "d4")]
