@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 
 from shardex.functions import ranking
 from shardex.operators.index_build import latest_documents
+from shardex.operators.search import suggest_prefix
+
+
+def above_last_join(df) -> str:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan[: plan.index("Join")]
 
 
 def test_documents_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
@@ -15,3 +21,11 @@ def test_documents_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     tasks = [r["n"] for r in latest.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert sum(tasks) == 200 and max(tasks) <= 20
     assert latest.agg(F.min("updated")).first()[0] == 200
+
+
+def test_requests_with_the_same_prefix_share_one_ranking(spark):
+    corpus = spark.createDataFrame([("a", "tab"), ("b", "tab tax"), ("c", "tab"), ("d", "cab")], "id string, title string")
+    requests = spark.createDataFrame([(1, "ta", 1), (2, " TA", None), (3, "ta", 2)], "query_id long, text string, k int")
+    found = suggest_prefix(corpus, requests, "title")
+    assert "Window" not in above_last_join(found)
+    assert sorted((r["query_id"], r["rank"], r["id"], r["n_words"]) for r in found.collect()) == [(1, 1, "b", 2), (2, 1, "b", 2), (2, 2, "a", 1), (2, 3, "c", 1), (3, 1, "b", 2), (3, 2, "a", 1)]
