@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shardex.functions import ranking
+from shardex.operators.geo_money import geo_distance
 from shardex.operators.index_build import latest_documents
 from shardex.operators.search import suggest_prefix
 
@@ -23,6 +24,16 @@ def test_documents_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     assert latest.agg(F.min("updated")).first()[0] == 200
 
 
+def test_a_document_with_several_points_is_found_once_at_its_nearest(spark):
+    corpus = spark.createDataFrame(
+        [("a", ["0,9.9", "0,10.1", "0,30"]), ("b", ["0,10.3"]), ("c", ["0,50", "1,10"]), ("d", ["0,120"])], "id string, loc_ps array<string>"
+    )
+    requests = spark.createDataFrame([(1, "loc_ps", 0.0, 10.15, 3000.0), (2, "loc_ps", 0.0, 120.0, 0.0)], "request_id long, field string, lat double, lon double, radius_km double")
+    found = geo_distance(corpus, requests, {"loc_ps": True})
+    assert "Aggregate" not in above_last_join(found)
+    assert sorted((r["request_id"], r["id"], round(r["km"], 1)) for r in found.collect()) == [(1, "a", 5.6), (1, "b", 16.7), (1, "c", 112.4), (2, "d", 0.0)]
+
+
 def test_requests_with_the_same_prefix_share_one_ranking(spark):
     corpus = spark.createDataFrame([("a", "tab"), ("b", "tab tax"), ("c", "tab"), ("d", "cab")], "id string, title string")
     requests = spark.createDataFrame([(1, "ta", 1), (2, " TA", None), (3, "ta", 2)], "query_id long, text string, k int")
