@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shardex.functions import ranking
-from shardex.operators.geo_money import geo_distance
+from shardex.operators.geo_money import geo_distance, nearest_sites
 from shardex.operators.index_build import latest_documents
 from shardex.operators.search import suggest_prefix
 
@@ -32,6 +32,8 @@ def test_a_document_with_several_points_is_found_once_at_its_nearest(spark):
     found = geo_distance(corpus, requests, {"loc_ps": True})
     assert "Aggregate" not in above_last_join(found)
     assert sorted((r["request_id"], r["id"], round(r["km"], 1)) for r in found.collect()) == [(1, "a", 5.6), (1, "b", 16.7), (1, "c", 112.4), (2, "d", 0.0)]
+    nearest = nearest_sites(corpus, requests, {"loc_ps": True}, 2).collect()
+    assert sorted((r["request_id"], r["rank"], r["id"]) for r in nearest) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "d")]
 
 
 def test_requests_with_the_same_prefix_share_one_ranking(spark):
