@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from shardex.functions import ranking
 from shardex.operators.geo_money import geo_distance, nearest_sites
-from shardex.operators.index_build import latest_documents
-from shardex.operators.search import suggest_prefix
+from shardex.operators.index_build import SearchIndex, latest_documents
+from shardex.operators.search import match_wildcard, suggest_prefix
 
 
 def above_last_join(df) -> str:
@@ -42,3 +42,11 @@ def test_requests_with_the_same_prefix_share_one_ranking(spark):
     found = suggest_prefix(corpus, requests, "title")
     assert "Window" not in above_last_join(found)
     assert sorted((r["query_id"], r["rank"], r["id"], r["n_words"]) for r in found.collect()) == [(1, 1, "b", 2), (2, 1, "b", 2), (2, 2, "a", 1), (2, 3, "c", 1), (3, 1, "b", 2), (3, 2, "a", 1)]
+
+
+def test_requests_with_the_same_pattern_share_one_search(spark):
+    index = SearchIndex.from_corpus(spark.createDataFrame([("a", "tab tax tab"), ("b", "cab"), ("c", None)], "id string, text string"), ["text"])
+    requests = spark.createDataFrame([(1, "text", "ta*"), (2, "text", "TA*"), (3, "text", "*ab"), (4, "title", "ta*")], "query_id long, field string, text string")
+    found = match_wildcard(index, requests)
+    assert "Aggregate" not in above_last_join(found)
+    assert sorted((r["query_id"], r["id"], r["n_terms"]) for r in found.collect()) == [(1, "a", 2), (2, "a", 2), (3, "a", 1), (3, "b", 1)]
