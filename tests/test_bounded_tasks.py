@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shardex.functions import ranking
+from shardex.operators import geo_money
 from shardex.operators.geo_money import geo_distance, nearest_sites
 from shardex.operators.index_build import SearchIndex, latest_documents
 from shardex.operators.search import match_wildcard, suggest_prefix
@@ -50,3 +51,20 @@ def test_requests_with_the_same_pattern_share_one_search(spark):
     found = match_wildcard(index, requests)
     assert "Aggregate" not in above_last_join(found)
     assert sorted((r["query_id"], r["id"], r["n_terms"]) for r in found.collect()) == [(1, "a", 2), (2, "a", 2), (3, "a", 1), (3, "b", 1)]
+
+
+def test_only_the_cheapest_prices_are_sorted(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted(df, *rest):
+        sorted_rows.append(df.count())
+        return ranking.top_k(df, *rest)
+
+    monkeypatch.setattr(geo_money, "top_k", counted)
+    corpus = spark.range(1, 401).selectExpr("string(id) AS id", "concat(id, ',USD') AS price_c").union(spark.createDataFrame([("n", "-3,USD"), ("z", "0,USD")], "id string, price_c string"))
+    ranges = [(1, "10", None, True), (2, "10", "11", False), (3, None, None, True), (4, "399", None, False), (5, "20", "10", True), (6, "x", None, True)]
+    requests = spark.createDataFrame([(i, "price_c", lo, hi, inclusive, True, None) for i, lo, hi, inclusive in ranges], "request_id long, field string, lo string, hi string, lo_inclusive boolean, hi_inclusive boolean, currency string")
+    rates = spark.createDataFrame([("EUR", "USD", 1.1)], "from_code string, to_code string, rate double")
+    found = geo_money.price_range_search(corpus, requests, rates, "price_c", 2)
+    assert sorted((r["request_id"], r["rank"], r["id"]) for r in found.collect()) == [(1, 1, "10"), (1, 2, "11"), (2, 1, "11"), (3, 1, "n"), (3, 2, "z"), (4, 1, "400")]
+    assert sorted_rows[0] < 20
