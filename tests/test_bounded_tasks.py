@@ -8,7 +8,7 @@ from shardex.functions import ranking
 from shardex.operators import geo_money
 from shardex.operators.geo_money import geo_distance, nearest_sites
 from shardex.operators.index_build import SearchIndex, latest_documents
-from shardex.operators.search import match_wildcard, suggest_prefix
+from shardex.operators.search import _scored_postings, match_wildcard, suggest_prefix
 
 
 def above_last_join(df) -> str:
@@ -68,3 +68,11 @@ def test_only_the_cheapest_prices_are_sorted(spark, monkeypatch):
     found = geo_money.price_range_search(corpus, requests, rates, "price_c", 2)
     assert sorted((r["request_id"], r["rank"], r["id"]) for r in found.collect()) == [(1, 1, "10"), (1, 2, "11"), (2, 1, "11"), (3, 1, "n"), (3, 2, "z"), (4, 1, "400")]
     assert sorted_rows[0] < 20
+
+
+def test_lengths_are_joined_before_postings_are_kept(spark):
+    index = SearchIndex.from_corpus(spark.createDataFrame([("a", "red fox", "red"), ("b", "dog", None)], "id string, text string, title string"), ["text", "title"])
+    wanted = spark.createDataFrame([("text", "red"), ("title", "red")], "field string, term string")
+    scored = _scored_postings(index, wanted)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    assert sorted((r["field"], r["id"]) for r in scored.collect()) == [("text", "a"), ("title", "a")]
