@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shardex.functions import ranking
 from shardex.operators import geo_money
+from shardex.operators.blocks import answer_in_blocks, best_by_sum
 from shardex.operators.geo_money import geo_distance, nearest_sites
 from shardex.operators.index_build import SearchIndex, latest_documents
 from shardex.operators.search import _scored_postings, match_wildcard, suggest_prefix
@@ -76,3 +77,11 @@ def test_lengths_are_joined_before_postings_are_kept(spark):
     scored = _scored_postings(index, wanted)
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
     assert sorted((r["field"], r["id"]) for r in scored.collect()) == [("text", "a"), ("title", "a")]
+
+
+def test_postings_are_not_copied_for_thousands_of_requests(spark):
+    postings = spark.createDataFrame([("red", "a", 1.0), ("red", "b", 2.0)], "word string, id string, value double")
+    wanted = spark.range(60_000).selectExpr("id AS query_id", "'red' AS word", "1 AS weight", "1 AS setting")
+    found = answer_in_blocks(postings, wanted, best_by_sum(1))
+    assert found.select("id").distinct().collect()[0]["id"] == "b" and found.count() == 60_000
+    assert found.rdd.getNumPartitions() == 1
