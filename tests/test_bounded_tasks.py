@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shardex.functions import ranking
-from shardex.operators import geo_money
+from shardex.operators import blocks, geo_money
 from shardex.operators.blocks import answer_in_blocks, best_by_sum
 from shardex.operators.geo_money import geo_distance, nearest_sites
 from shardex.operators.index_build import SearchIndex, latest_documents
@@ -85,3 +86,22 @@ def test_postings_are_not_copied_for_thousands_of_requests(spark):
     found = answer_in_blocks(postings, wanted, best_by_sum(1))
     assert found.select("id").distinct().collect()[0]["id"] == "b" and found.count() == 60_000
     assert found.rdd.getNumPartitions() == 1
+
+
+def test_answers_grow_with_requests_and_not_with_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(blocks, "TASKS_PER_CORE", 1)
+    postings = spark.range(500).selectExpr("'fox' AS word", "format_string('%03d', id) AS id", "double(id % 100) AS value")
+    wanted = spark.createDataFrame([(1, "fox", 1, 2), (2, "fox", 1, 1)], "query_id long, word string, weight int, setting int")
+    found = answer_in_blocks(postings, wanted, best_by_sum(1), best_only=True).collect()
+    assert len(found) <= 3 * spark.sparkContext.defaultParallelism
+    first = sorted((-r["value"], r["id"]) for r in found if r["query_id"] == 1)[:2]
+    assert first == [(-99.0, "099"), (-99.0, "199")]
+
+
+def test_a_task_keeps_the_best_answers_while_it_gathers_more(monkeypatch):
+    monkeypatch.setattr(blocks, "KEPT_ROWS", 4)
+    batches = [pa.RecordBatch.from_pydict({"query_id": [1, 2, 1], "id": [f"b{i}", f"b{i}", f"a{i}"], "value": [float(i % 7)] * 3, "setting": [3, 1, 3]}) for i in range(20)]
+    kept = pa.Table.from_batches(blocks.best_of_task(iter(batches))).to_pylist()
+    assert [(r["query_id"], r["id"]) for r in kept] == [(1, "a13"), (1, "a6"), (1, "b13"), (2, "b13")]
+    assert list(blocks.best_of_task(iter([]))) == []
