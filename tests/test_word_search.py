@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from shardex.operators import word_search
 from shardex.operators.chains import Lists, analyze, spelling_variants
 from shardex.operators.stemming import porter_stem
 from shardex.operators.word_search import match_words, request_terms
@@ -137,3 +138,12 @@ def test_match_words_equals_brute_force(spark, lists):
 def test_spellings_of_one_term(spark, lists):
     got = spelling_variants(values(spark, ["Wi-Fi WiFi", "wifi the ###", "Wi-Fis TV", None, "television"]), lists).collect()
     assert {r.term: (r.n_docs, r.spellings) for r in got} == {"wifi": (3, ["Wi-Fi", "Wi-Fis", "WiFi", "wifi"]), "tv": (2, ["TV", "television"])}
+
+
+def test_each_distinct_word_of_the_documents_is_analysed_once(spark, lists, monkeypatch):
+    finished, sizes = word_search._finished, []
+    monkeypatch.setattr(word_search, "_finished", lambda words, *rest: sizes.append(words.count()) or finished(words, *rest))
+    docs = spark.createDataFrame([(str(i), "Cats run", "cat-flap") for i in range(30)], "id string, body string, note string")
+    asked = spark.createDataFrame([(1, "body", "OR", ["cat"], [], []), (2, "note", "OR", ["flaps"], [], ["dog"])], "query_id long, field string, op string, must array<string>, should array<string>, must_not array<string>")
+    found = match_words(docs, asked, {"body": "text_en", "note": "text_en_splitting"}, lists)
+    assert found.count() == 60 and max(sizes) <= 3
